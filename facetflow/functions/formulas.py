@@ -92,14 +92,23 @@ def additive_values(cells: Column) -> Column:
         )
         return F.when(p.getField("empty"), F.lit(None).cast(DECIMAL)).otherwise(total)
 
-    def round_(values: Column, _step: Column) -> Column:
-        return F.transform(
-            parsed,
-            lambda p, i: F.when(p.getField("isf"), evaluate(p, values)).otherwise(F.get(values, i)),
+    # The parsed formulas ride along in the loop's accumulator, so each round
+    # only re-adds terms and never re-parses the formula text.
+    def round_(acc: Column, _step: Column) -> Column:
+        values = acc.getField("v")
+        return F.struct(
+            acc.getField("p").alias("p"),
+            F.transform(
+                acc.getField("p"),
+                lambda p, i: F.when(p.getField("isf"), evaluate(p, values)).otherwise(F.get(values, i)),
+            ).alias("v"),
         )
 
     rounds = F.sequence(F.lit(1), F.greatest(n_formulas, F.lit(1)))
-    return F.when(n_formulas == 0, base).otherwise(F.aggregate(rounds, base, round_))
+    start = F.struct(parsed.alias("p"), base.alias("v"))
+    return F.when(n_formulas == 0, base).otherwise(
+        F.aggregate(rounds, start, round_, lambda acc: acc.getField("v"))
+    )
 
 
 def dependency_depths(cells: Column) -> Column:
@@ -127,19 +136,25 @@ def dependency_depths(cells: Column) -> Column:
         lambda rs, i: F.when(F.get(isf, i) & (F.size(rs) == 0), F.lit(1)).cast(T.IntegerType()),
     )
 
-    def round_(depths: Column, _step: Column) -> Column:
+    def round_(acc: Column, _step: Column) -> Column:
+        depths = acc.getField("d")
+        flags = acc.getField("f")
+
         def one(rs: Column, i: Column) -> Column:
             ds = F.transform(rs, lambda r: F.get(depths, r))
             known = F.forall(ds, lambda d: d.isNotNull())
             return F.when(
-                F.get(isf, i) & known,
+                F.get(flags, i) & known,
                 (F.aggregate(ds, F.lit(0), lambda a, d: F.greatest(a, d)) + 1).cast(T.IntegerType()),
             )
 
-        return F.transform(formula_refs, one)
+        return F.struct(
+            acc.getField("r").alias("r"), flags.alias("f"), F.transform(acc.getField("r"), one).alias("d")
+        )
 
     rounds = F.sequence(F.lit(1), F.greatest(n_formulas, F.lit(1)))
-    return F.aggregate(rounds, start, round_)
+    init = F.struct(formula_refs.alias("r"), isf.alias("f"), start.alias("d"))
+    return F.aggregate(rounds, init, round_, lambda acc: acc.getField("d"))
 
 
 def cell_kinds(cells: Column) -> Column:

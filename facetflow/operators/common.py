@@ -58,7 +58,7 @@ def global_row_number(df: DataFrame, order: list, name: str, partitions: int | N
     """Number rows 1..n in ``order`` without sending them through one task.
 
     Rows are range-partitioned on the full order (which must be a total order),
-    sorted inside each partition and materialized once; each partition's count
+    sorted inside each partition and written once; each partition's count
     then gives its offset, and a row's number is its offset plus its position
     within the partition. Only the per-partition counts (one row per
     partition) are ever gathered in one place.
@@ -69,6 +69,7 @@ def global_row_number(df: DataFrame, order: list, name: str, partitions: int | N
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_pid", F.spark_partition_id()
     )
+    # Written once: counts and numbering must see the very same partitions.
     ranged = cut_lineage(ranged)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select(

@@ -19,6 +19,15 @@ from facetflow.operators.common import cut_lineage
 from facetflow.sources.tables import Tables
 
 
+def _persisted(df: DataFrame) -> DataFrame:
+    """A reused intermediate result, written once to the shared checkpoint folder.
+
+    Downstream plans then start from the written rows: they stay small, never
+    re-run the Python key functions, and survive the loss of an executor.
+    """
+    return cut_lineage(df)
+
+
 class CatalogRun:
     """All stages of one catalog build over a landing folder.
 
@@ -55,13 +64,17 @@ class CatalogRun:
 
     @cached_property
     def entries(self) -> DataFrame:
-        if self._entries is not None:
-            return self._entries
-        return dictionary.read_latest_generation(self.tables.color_book)
+        entries = self._entries
+        if entries is None:
+            entries = dictionary.read_latest_generation(self.tables.color_book)
+        return _persisted(entries) if self.materialize else entries
 
     @cached_property
     def lookups(self) -> DataFrame:
-        return dictionary.latest_per_key(self.entries)
+        # Dictionary-sized (it does not grow with the price lists) and used by
+        # several joins: computed once.
+        df = dictionary.latest_per_key(self.entries)
+        return _persisted(df) if self.materialize else df
 
     @property
     def simple_lookup(self) -> DataFrame:
@@ -93,7 +106,7 @@ class CatalogRun:
     @cached_property
     def looked_up(self) -> DataFrame:
         df = codes.with_lookups(self.products, self.simple_lookup, self.normalized_lookup)
-        return cut_lineage(df) if self.materialize else df
+        return _persisted(df) if self.materialize else df
 
     @cached_property
     def new_keys(self) -> DataFrame:
@@ -102,15 +115,17 @@ class CatalogRun:
     @cached_property
     def allocations(self) -> DataFrame:
         df = codes.allocate_codes(self.new_keys, self.normalized_lookup)
-        return cut_lineage(df) if self.materialize else df
+        return _persisted(df) if self.materialize else df
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return codes.resolve_codes(self.looked_up, self.allocations)
+        df = codes.resolve_codes(self.looked_up, self.allocations)
+        return _persisted(df) if self.materialize else df
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich.enrich(self.resolved)
+        df = enrich.enrich(self.resolved)
+        return _persisted(df) if self.materialize else df
 
     @cached_property
     def dictionary_entries(self) -> DataFrame:
