@@ -38,6 +38,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with the UDFs, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -247,7 +248,14 @@ def arithmetic_formula_values(kinds: Column, texts: Column, positions: list[int]
     """
     pos = list(positions)
 
-    @F.pandas_udf("values array<string>, fails array<boolean>")
+    @F.pandas_udf(
+        T.StructType(
+            [
+                T.StructField("values", T.ArrayType(T.StringType())),
+                T.StructField("fails", T.ArrayType(T.BooleanType())),
+            ]
+        )
+    )
     def _evaluate(k: pd.Series, t: pd.Series) -> pd.DataFrame:
         out_values, out_fails = [], []
         for kk, tt in zip(k, t):

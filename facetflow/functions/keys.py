@@ -8,14 +8,14 @@ of distinct spellings in a batch rather than the number of rows.
 
 from __future__ import annotations
 
-import unicodedata
-
 import sys
+import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with the UDFs, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,7 +59,9 @@ def _map_unique(s: pd.Series, fn) -> pd.Series:
     return s.map(lookup)
 
 
-@F.pandas_udf("simple_key string, normalized_key string")
+@F.pandas_udf(
+    T.StructType([T.StructField("simple_key", T.StringType()), T.StructField("normalized_key", T.StringType())])
+)
 def _color_keys_udf(s: pd.Series) -> pd.DataFrame:
     values = s.dropna().unique()
     simple = {v: simple_key_of(v) for v in values}
@@ -67,22 +69,22 @@ def _color_keys_udf(s: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"simple_key": s.map(simple), "normalized_key": s.map(normalized)})
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalized_key_udf(s: pd.Series) -> pd.Series:
     return _map_unique(s, normalized_key_of)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _simple_key_udf(s: pd.Series) -> pd.Series:
     return _map_unique(s, simple_key_of)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _canonical_display_udf(s: pd.Series) -> pd.Series:
     return _map_unique(s, canonical_display_of)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _shape_display_udf(s: pd.Series) -> pd.Series:
     return _map_unique(s, shape_display_of)
 
