@@ -164,6 +164,7 @@ def _faceted_narrow(df: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("_carry_shape"),
         F.col("_tag_fixation").alias("fixation"),
         F.col("_tag_cut").alias("cut"),
+        F.lit(False).alias("formula_fails"),
     )
 
 
@@ -229,6 +230,7 @@ def _sewon_narrow(df: DataFrame) -> DataFrame:
         _text(SEWON_SHAPE).alias("_carry_shape"),
         F.lit("sew").alias("fixation"),
         F.lit(None).cast("string").alias("cut"),
+        "formula_fails",
     )
 
 
@@ -245,13 +247,13 @@ def fill_down(df: DataFrame, columns: dict[str, str], partition=SHEET, order: st
     return df.select("*", *[F.last(F.col(src), ignorenulls=True).over(w).alias(dst) for dst, src in columns.items()])
 
 
-def _carry_and_finish(narrow: DataFrame) -> DataFrame:
+def _carry_and_finish(narrow: DataFrame, keep_fails: bool = False) -> DataFrame:
     carried = fill_down(
         narrow, {"color": "_carry_color", "color_code": "_carry_code", "shape": "_carry_shape"}
     ).dropDuplicates(ROW_KEY)
     # Faceted rows still without a color are not products.
     carried = carried.filter((F.col("parser_name") != FACETED) | F.col("color").isNotNull())
-    return carried.select(*PRODUCT_COLUMNS)
+    return carried.select(*PRODUCT_COLUMNS, *(["formula_fails"] if keep_fails else []))
 
 
 def extract_faceted(price_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -264,19 +266,22 @@ def extract_sewon(price_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     return _carry_and_finish(_sewon_narrow(routed_rows(price_files, sheet_rows, [SEWON])))
 
 
-def extract_products(price_files: DataFrame, sheet_rows: DataFrame, failed_files: DataFrame | None = None) -> DataFrame:
+def extract_products(
+    price_files: DataFrame, sheet_rows: DataFrame, failed_files: DataFrame | None = None, keep_fails: bool = False
+) -> DataFrame:
     """Products of both layouts from one scan of the sheet rows.
 
     Equivalent to the faceted products followed by the sew-on products. Both
     layouts are narrowed separately, then share one fill-down window.
-    ``failed_files`` (file_id) lists files whose rows must not be seen.
+    ``failed_files`` (file_id) lists files whose rows must not be seen;
+    ``keep_fails`` keeps a formula_fails flag (a formula divides by zero).
     """
     rows = routed_rows(price_files, sheet_rows)
     if failed_files is not None:
         rows = rows.join(failed_files.select("file_id"), "file_id", "left_anti")
     faceted = _faceted_narrow(rows.filter(F.col("parser_name") == FACETED))
     sewon = _sewon_narrow(rows.filter(F.col("parser_name") == SEWON))
-    return _carry_and_finish(faceted.unionByName(sewon))
+    return _carry_and_finish(faceted.unionByName(sewon), keep_fails)
 
 
 def sewon_formula_failures(price_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:

@@ -86,10 +86,20 @@ class CatalogRun:
 
     # --- stages -------------------------------------------------------------
 
+    @cached_property
+    def all_products(self) -> DataFrame:
+        """Products of every readable routed file, with the formula failure flag."""
+        df = layouts.extract_products(self.price_files, self.raw_rows, keep_fails=True)
+        return cut_lineage(df) if self.materialize else df
+
     @cached_property
     def formula_failures(self) -> DataFrame:
-        return layouts.sewon_formula_failures(self.price_files, self.raw_rows).select(
-            "file_id", F.lit("division by zero in a formula").alias("reason")
+        # Taken from the same extracted rows, so formulas are evaluated once.
+        return (
+            self.all_products.filter(F.col("formula_fails"))
+            .select("file_id")
+            .distinct()
+            .select("file_id", F.lit("division by zero in a formula").alias("reason"))
         )
 
     @cached_property
@@ -99,9 +109,11 @@ class CatalogRun:
 
     @cached_property
     def products(self) -> DataFrame:
-        failed = self.formula_failures if self.quarantine_formula_failures else None
-        df = layouts.extract_products(self.price_files, self.raw_rows, failed)
-        return cut_lineage(df) if self.materialize else df
+        df = self.all_products
+        if self.quarantine_formula_failures:
+            df = df.join(self.formula_failures.select("file_id"), "file_id", "left_anti")
+        df = df.select(*layouts.PRODUCT_COLUMNS)
+        return cut_lineage(df) if self.materialize and self.quarantine_formula_failures else df
 
     @cached_property
     def looked_up(self) -> DataFrame:
