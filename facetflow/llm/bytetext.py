@@ -139,16 +139,17 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = PIECE_BYTE
             at = to
 
 
-def add_columns(docs: DataFrame, text: str, added: str, make: Callable, keep: list[str] | None = None, limit: int = PIECE_BYTES) -> DataFrame:
+def add_columns(docs: DataFrame, text: str, added: str, make: Callable, keep: list[str] | None = None, limit: int = PIECE_BYTES, use: tuple[str, ...] = ()) -> DataFrame:
     """`docs` with columns computed from whole texts, slice by slice, on the executors.
 
     `make(batch)` gets rows as an Arrow batch and returns one array for each
     column of the schema string `added`. Of the columns in `docs`, those of
-    `keep` stay (default: all); one with the name of an added column gives way.
+    `keep` stay (default: all); one with the name of an added column gives way. `make`
+    sees these, the text and the columns of `use`.
     """
     new = StructType.fromDDL(added)
     names = [c for c in (docs.columns if keep is None else keep) if c not in new.names]
-    read = list(dict.fromkeys([*names, text]))
+    read = list(dict.fromkeys([*names, text, *use]))
     docs = docs.select(*[F.col(f"`{c}`") for c in read])
     schema = StructType([*(docs.schema[c] for c in names), *new.fields])
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from facetflow.llm.ordering import running_total
+from facetflow.llm.ordering import running_total, sized, stored
 
 
 def word_count(text: str) -> Column:
@@ -68,6 +68,22 @@ def mix(sizes: DataFrame, weights: list[float], share: float = 1.5, repeats: int
     return running_total(served, ["finish", "draw", "doc_id", "copy", "row"], "taken", "position").drop("before", "draw")
 
 
+def mixed(docs: DataFrame, weights: list[float], share: float = 1.5, repeats: int = 2) -> DataFrame:
+    """The documents of the mix, whole, in its order, with the columns of `docs`.
+
+    A document appears once for each time that at least half of its words are
+    served; one without words appears once. Rows that share a doc_id share the
+    fate of one of them.
+    """
+    served = mix(docs.select("doc_id", "source", word_count("text").alias("size")), weights, share, repeats)
+    whole = served.filter((2 * F.col("taken") >= F.col("size")) & ((F.col("taken") > 0) | (F.col("size") == 0)))
+    times = whole.groupBy("doc_id", "row").agg(F.collect_list("finish").alias("times")).groupBy("doc_id").agg(F.min_by("times", "row").alias("times"))
+    times = stored(times.withColumnRenamed("doc_id", "_id"))
+    found = docs.join(sized(times), docs.doc_id.eqNullSafe(F.col("_id"))).select(*docs.columns, F.explode("times").alias("_time"))
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return found.repartitionByRange(n, "_time", "doc_id").sortWithinPartitions("_time", "doc_id").select(docs.columns)
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix of 1.5 times the corpus, with weights 3, 1, 2."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

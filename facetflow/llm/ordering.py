@@ -24,6 +24,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sized(df: DataFrame, rows: int = 4_000_000) -> DataFrame:
+    """`df` marked for broadcast if it has at most so many (narrow) rows, else as it is, for a join by shuffle."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def running_total(df: DataFrame, order: list[str], value: str, into: str, group: str | None = None) -> DataFrame:
     """`df` with `into`: the sum of `value` over all rows that come earlier in `order`.
 
