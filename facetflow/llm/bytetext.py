@@ -65,12 +65,12 @@ class Texts:
 
     @classmethod
     def of(cls, column: pa.Array) -> Texts:
-        """Nulls become empty texts."""
+        """Of strings or binary values. Nulls become empty texts."""
         if isinstance(column, pa.ChunkedArray):
             column = column.combine_chunks()
         if column.null_count:
             column = column.fill_null("")
-        column = column.cast(pa.large_string())
+        column = column.cast(pa.large_binary())
         _, offsets, data = column.buffers()
         offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
         data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)

@@ -10,7 +10,10 @@ All strings of that length ("windows") would be far too many to compare, so:
 3. A region whose bytes all occur again is repeated as a whole. This settles the
    inside of every copied passage.
 4. Only where an anchor has different regions, at the ends of copied passages,
-   are the windows themselves counted, once for each different region.
+   are the windows themselves compared, once for each different region: regions
+   with one anchor are sorted together by a Burrows-Wheeler transform
+   (`commonprefixes`), which tells which windows start twice. An anchor with more
+   regions than one task should hold has its windows counted by hash instead.
 
 Counts are summed up in every task before they are shuffled, so a passage in a
 third of all documents is no hot key. Results belong to texts, not to rows:
@@ -20,6 +23,8 @@ equal texts lose the same bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +32,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetflow.llm.bytetext import Texts, add_columns, pieces
-from facetflow.llm.ordering import stored
+from facetflow.llm.commonprefixes import starts_again
+from facetflow.llm.ordering import sized, stored
 
 #: Bytes of the short strings that serve as anchors.
 SHORT = 50
+#: Anchors with up to so many different regions are compared in one pack of about PACK bytes.
+TOGETHER, PACK = 4096, 1 << 20
+SPAN = "high long, low long, start long, stop long"
+STRING = "anchor long, high long, low long, start long, string binary"
 #: Up to so many spans (16 bytes each) are sent to all executors; more are joined by a shuffle.
 BROADCAST_SPANS = 4_000_000
 
@@ -116,30 +126,84 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     different = stored(mixed.groupBy("anchor", "region").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*span)).alias("one")))
     several = mixed.join(different.filter("n > 1").select("anchor", "region"), ["anchor", "region"]).select(*span)
 
-    parts = different.select("one.*").groupBy("high", "low").agg(F.collect_set(F.struct("start", "stop")).alias("parts"))
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            column = Texts.of(batch.column("text"))
-            lists = batch.column("parts")
-            own = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
-            start, stop = (lists.flatten().field(k).to_numpy() for k in (0, 1))
-            counts = stop - start
-            row = np.repeat(own, counts)
-            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - start, counts)
-            place = column.offsets[row] + at
-            hashes = column.hashes(place, place + length).view(np.int64)
-            for k in range(0, len(at), 1 << 18):
-                rows = pa.array(row[k : k + (1 << 18)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("high").take(rows), batch.column("low").take(rows), pa.array(at[k : k + (1 << 18)]), pa.array(hashes[k : k + (1 << 18)])],
-                    ["high", "low", "start", "window"],
-                )
-
-    single = stored(with_spans(texts, parts, "parts", "inner").dropDuplicates(["high", "low"]).mapInArrow(windows, "high long, low long, start long, window long"))
-    often = single.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
-    ends = single.join(often, "window").select("high", "low", "start", (F.col("start") + 1).alias("stop"))
-    return whole.union(several).union(ends)
+    crowded = different.groupBy("anchor").count().filter(F.col("count") > TOGETHER).select("anchor")
+    parts = different.select("one.*", "anchor").groupBy("high", "low").agg(F.collect_set(F.struct("start", "stop", "anchor")).alias("parts"))
+    strings = stored(with_spans(texts, parts, "parts", "inner").dropDuplicates(["high", "low"]).mapInArrow(partial(_strings, length=length), STRING))
+    few = strings.join(sized(crowded), "anchor", "left_anti")
+    many = strings.join(sized(crowded), "anchor", "left_semi")
+    return whole.union(several).union(_compared_together(few, length)).union(_counted(many, length))
+
+
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of all windows of each part of a text."""
+    for batch in pieces(batches, "text", 1 << 20):
+        column, lists = Texts.of(batch.column("text")), batch.column("parts")
+        row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+        start, stop, anchor = (lists.flatten().field(k) for k in range(3))
+        raw, begin = column.data.tobytes(), column.offsets[row]
+        found = [raw[a:b] for a, b in zip((begin + start.to_numpy()).tolist(), (begin + stop.to_numpy() + length - 1).tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([anchor, batch.column("high").take(pa.array(row)), batch.column("low").take(pa.array(row)), start, pa.array(found, pa.binary())], ["anchor", "high", "low", "start", "string"])
+
+
+def _compared_together(strings: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of strings whose anchors have few regions: these meet in one pack of about PACK bytes."""
+    packs = max(1, (strings.agg(F.sum(F.octet_length("string"))).head()[0] or 0) // PACK)
+    tasks = min(packs, max(int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions")), packs // 16))
+
+    def find(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows).combine_chunks()
+        found = table["string"].to_pylist()
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        begin = np.cumsum(sizes) - sizes
+        edges = np.zeros(int(sizes.sum()) + 1, np.int64)
+        np.add.at(edges, begin, 1)
+        np.add.at(edges, begin + sizes - length + 1, -1)
+        again = starts_again(np.frombuffer(b"".join(found), np.uint8), np.cumsum(edges[:-1]) > 0, length)
+        # Neighbouring windows make one span; strings are never neighbours, as each ends in bytes without a window.
+        turns = np.diff(np.concatenate([[0], again.view(np.int8), [0]]))
+        start, stop = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
+        row = np.searchsorted(begin, start, side="right") - 1
+        shift = table["start"].to_numpy()[row] - begin[row]
+        keys = [table[k].combine_chunks().take(pa.array(row)) for k in ("high", "low")]
+        return pa.RecordBatch.from_arrays([*keys, pa.array(start + shift), pa.array(stop + shift)], ["high", "low", "start", "stop"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            pack = batch.column("pack").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(pack)) + 1).tolist(), batch.num_rows]
+            for a, b in pairwise(cuts):
+                if b == a:
+                    continue
+                if held and held[-1].column("pack")[0].as_py() != pack[a]:
+                    yield find(held)
+                    held = []
+                held.append(batch.slice(a, b - a))
+        if held:
+            yield find(held)
+
+    dealt = strings.withColumn("pack", F.pmod("anchor", F.lit(packs)).cast("int"))
+    return dealt.repartitionById(tasks, F.col("pack")).sortWithinPartitions("pack").mapInArrow(run, SPAN)
+
+
+def _counted(strings: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of strings whose anchors have any number of regions: each window is a row, counted by its hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
+                column = Texts.of(part.column("string"))
+                counts = np.diff(column.offsets) - length + 1
+                row = np.repeat(np.arange(part.num_rows), counts)
+                place = np.arange(len(row)) + row * (length - 1)
+                start = place - column.offsets[row] + part.column("start").to_numpy()[row]
+                keys = [part.column(k).take(pa.array(row)) for k in ("high", "low")]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(start), pa.array(column.hashes(place, place + length).view(np.int64))], ["high", "low", "start", "window"])
+
+    windows = strings.mapInArrow(run, "high long, low long, start long, window long")
+    often = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
+    return windows.join(often, "window").select("high", "low", "start", (F.col("start") + 1).alias("stop"))
 
 
 def with_spans(texts: DataFrame, spans: DataFrame, column: str, how: str) -> DataFrame:
