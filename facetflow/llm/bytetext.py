@@ -30,7 +30,7 @@ WORDLIKE[48:58] = WORDLIKE[97:123] = WORDLIKE[128:] = True
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -44,7 +44,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n + 1, BASE), np.full(n + 1, BASE_INVERSE)
     up[0] = down[0] = 1

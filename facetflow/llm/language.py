@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm.bytetext import LOWER, PIECE_BYTES, Texts, add_columns
+from facetflow.llm.bytetext import LOWER, Texts, add_columns
 
 #: Answer for a text without any letter.
 UNDETERMINED = "und"
@@ -135,7 +135,7 @@ def identify(docs: DataFrame, model: LanguageFilter, text: str = "text", keep: l
                     names[i], scores[i] = model.languages[best[i]], share[i]
         return [pa.array(names, pa.string()), pa.array(scores)]
 
-    return add_columns(docs, text, "lang_pred string, score double", label, keep, PIECE_BYTES // 2)
+    return add_columns(docs, text, "lang_pred string, score double", label, keep)
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:

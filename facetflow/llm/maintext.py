@@ -196,7 +196,7 @@ def extract(pages: DataFrame, model: Labeller | None, html: str = "html", keep:
                 texts[i] = "\n".join([b.text for b in found[i] if next(main)])
         return [pa.array(texts), pa.array(list(map(len, texts)), pa.int64())]
 
-    return add_columns(pages, html, "text string, n_chars long", run, keep, 1 << 21)
+    return add_columns(pages, html, "text string, n_chars long", run, keep)
 
 
 def sample_pages(pages: DataFrame, html: str, key: str, n: int) -> Iterator[str]:
