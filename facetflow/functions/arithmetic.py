@@ -2,37 +2,28 @@
 
 Those sheets use ``+ - * /``, unary signs, parentheses and ``ROUND(x[, n])``
 over cells of the same row. Spark cannot evaluate an expression stored in a
-column, so this dialect is evaluated in Python with exact decimals. Only rows
-that actually hold a formula are sent here (others pass NULL), and each Arrow
-batch is handled in one vectorized call.
-
-Semantics:
-
-* A reference (letters then digits, row number ignored) is first replaced by
-  the referenced cell's value: a number, plain numeric text, or a formula
-  evaluated recursively. Blank, non-numeric or NULL-valued cells read as 0.
-  A reference to a column already on the evaluation path makes the formula
-  that holds it NULL, and that NULL then reads as 0 one level up.
-* Arithmetic runs at 28 significant digits, rounding half to even; ``ROUND``
-  rounds half away from zero; ``0/0`` gives NULL.
-* Dividing a non-zero number by zero anywhere marks the cell as failing: the
-  whole file must then be quarantined.
+column, so this dialect is evaluated in Python. Only rows that actually hold a
+formula are sent here (others pass NULL).
+
+A formula is first read completely into steps for a stack machine; one that
+doesn't follow the grammar has no steps and is NULL, whatever it would divide by.
+The steps then run on decimals of 28 significant digits, half-even:
+
+* a reference (letters, then a row number that is ignored) puts the value of
+  that column on the stack: a number, numeric text, or the result of its own
+  formula; anything else, NULL included, is 0;
+* a formula that refers to a column already followed to reach it is NULL;
+* ``ROUND`` rounds half away from zero, and 0/0 makes the formula NULL;
+* any other division by zero fails the cell, and with it the whole file.
 """
 
 from __future__ import annotations
 
+import operator
 import re
-from decimal import (
-    ROUND_HALF_EVEN,
-    ROUND_HALF_UP,
-    Context,
-    Decimal,
-    DivisionByZero,
-    InvalidOperation,
-    localcontext,
-)
-
 import sys
+from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Context, Decimal, InvalidOperation, Overflow, localcontext
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -43,200 +34,169 @@ from pyspark.sql import types as T
 # Ship this module's code with the UDFs, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Arithmetic precision of the formula dialect: 28 significant digits, half-even.
-FORMULA_CONTEXT = Context(prec=28, rounding=ROUND_HALF_EVEN)
+PRECISION = Context(prec=28, rounding=ROUND_HALF_EVEN)
 # Stored values keep 18 fractional digits (decimal(38,18)).
-STORED_QUANTUM = Decimal(1).scaleb(-18)
-
-_REFERENCE = re.compile(r"\b([A-Za-z]+)[0-9]+\b")
-_PLAIN_DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
-_TOKEN = re.compile(
-    r"\s*(?:(?P<num>(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
-    r"|(?P<name>[A-Za-z_][A-Za-z0-9_]*)|(?P<op>[-+*/(),]))"
+STORED = Decimal("1e-18")
+WIDE = Context(prec=60)
+
+NUMERIC_TEXT = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
+LEXEME = re.compile(
+    r"(?P<number>(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)(?![A-Za-z0-9_.])"
+    r"|(?P<round>[Rr][Oo][Uu][Nn][Dd]\s*\()"
+    r"|(?P<column>[A-Za-z]+)[0-9]+(?![A-Za-z0-9_(.])"
+    r"|(?P<sign>[-+*/(),])"
 )
+BINDS = {"+": 1, "-": 1, "*": 2, "/": 2, "plus": 3, "minus": 3}
+APPLY = {"+": operator.add, "-": operator.sub, "*": operator.mul}
 
 
-class _Unsupported(Exception):
-    """The formula uses syntax outside the dialect; its value is NULL."""
-
-
-class _Revisited(Exception):
-    """A reference returned to a column already on the evaluation path."""
+class DividedByZero(Exception):
+    """A number other than zero was divided by zero."""
 
 
 def column_number(letters: str) -> int:
     """Spreadsheet column letters to a zero-based index (A = 0)."""
     index = 0
-    for ch in letters.upper():
-        index = index * 26 + ord(ch) - 64
+    for letter in letters.upper():
+        index = index * 26 + ord(letter) - 64
     return index - 1
 
 
-def _literal(token: str) -> Decimal:
-    if token[0] == "0" and token.isdigit() and token.strip("0"):
-        # Integer literals with leading zeros such as 007 are not numbers here.
-        raise _Unsupported
-    if any(ch in token for ch in ".eE"):
-        return Decimal(repr(float(token)))
-    return Decimal(int(token))
-
-
-def _tokens(expression: str) -> list[tuple[str, str]]:
-    if expression[:1].isspace():
-        raise _Unsupported
-    out = []
-    pos = 0
-    stripped_end = len(expression.rstrip())
-    while pos < stripped_end:
-        m = _TOKEN.match(expression, pos)
-        if m is None or m.end() == pos:
-            raise _Unsupported
-        kind = m.lastgroup
-        out.append((kind, m.group(kind)))
-        pos = m.end()
-    return out
-
+@lru_cache(maxsize=10_000)
+def steps(formula: str) -> tuple | None:
+    """The stack machine's steps for the text after '='; None if it isn't a formula of this dialect."""
+    out: list[tuple] = []
+    waiting: list[str] = []  # operators and opened parentheses; "ROUND,": its second argument has begun
+    operand_next, at, end = True, 0, len(formula.rstrip())
 
-class _Parser:
-    """Recursive-descent evaluation over the token list."""
+    def settle(least: int) -> None:
+        while waiting and BINDS.get(waiting[-1], 0) >= least:
+            out.append((waiting.pop(), None))
 
-    def __init__(self, tokens):
-        self.tokens = tokens
-        self.i = 0
-
-    def peek(self):
-        return self.tokens[self.i] if self.i < len(self.tokens) else (None, None)
-
-    def take(self, value=None):
-        tok = self.peek()
-        if tok[0] is None or (value is not None and tok[1] != value):
-            raise _Unsupported
-        self.i += 1
-        return tok
-
-    def run(self) -> Decimal:
-        if not self.tokens:
-            raise _Unsupported
-        value = self.expr()
-        if self.i != len(self.tokens):
-            raise _Unsupported
-        return value
-
-    def expr(self) -> Decimal:
-        value = self.term()
-        while self.peek()[1] in ("+", "-") and self.peek()[0] == "op":
-            op = self.take()[1]
-            right = self.term()
-            value = value + right if op == "+" else value - right
-        return value
-
-    def term(self) -> Decimal:
-        value = self.factor()
-        while self.peek()[1] in ("*", "/") and self.peek()[0] == "op":
-            op = self.take()[1]
-            right = self.factor()
-            value = value * right if op == "*" else value / right
-        return value
-
-    def factor(self) -> Decimal:
-        kind, text = self.peek()
-        if kind == "op" and text in ("+", "-"):
-            self.take()
-            inner = self.factor()
-            return -inner if text == "-" else +inner
-        if kind == "num":
-            self.take()
-            return _literal(text)
-        if kind == "op" and text == "(":
-            self.take()
-            value = self.expr()
-            self.take(")")
-            return value
-        if kind == "name" and text.upper() == "ROUND":
-            self.take()
-            self.take("(")
-            args = [self.expr()]
-            if self.peek()[1] == ",":
-                self.take(",")
-                args.append(self.expr())
-            self.take(")")
-            digits = int(args[1]) if len(args) == 2 else 0
-            return args[0].quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP)
-        raise _Unsupported
-
-
-def _cell_value(kinds, texts, index: int, seen: frozenset) -> Decimal | None:
-    """Numeric value of a cell, or None; formulas are evaluated recursively."""
-    if index >= len(texts):
-        return None
-    text = texts[index]
-    kind = kinds[index]
-    if text is None:
+    if formula[:1].isspace():
         return None
-    if kind == "formula" or text.startswith("="):
-        return evaluate_formula(text, kinds, texts, seen)
-    if kind not in ("number", "text"):
-        return None
-    body = text.strip()
-    if _PLAIN_DECIMAL.fullmatch(body):
-        return Decimal(body)
-    return None
-
-
-def evaluate_formula(text: str, kinds, texts, seen: frozenset = frozenset()) -> Decimal | None:
-    """Value of one formula cell; raises DivisionByZero for a failing formula."""
-    expression = text[1:] if text.startswith("=") else text
-    if not expression:
-        return None
-    with localcontext(FORMULA_CONTEXT):
-        try:
-
-            def substitute(m: re.Match) -> str:
-                col = column_number(m.group(1))
-                if col in seen:
-                    raise _Revisited
-                value = _cell_value(kinds, texts, col, seen | {col})
-                return str(value or Decimal(0))
-
-            expression = _REFERENCE.sub(substitute, expression)
-            return _Parser(_tokens(expression)).run()
-        except (_Unsupported, _Revisited, InvalidOperation, ValueError, OverflowError):
+    while at < end:
+        if formula[at].isspace():
+            at += 1
+            continue
+        if not (found := LEXEME.match(formula, at)):
             return None
-
-
-def evaluate_row(kinds, texts, positions) -> tuple[list, list]:
+        at, kind, text = found.end(), found.lastgroup, found[found.lastgroup]
+        if operand_next:
+            if kind == "number":
+                out.append(("number", Decimal(text)))
+            elif kind == "column":
+                out.append(("column", column_number(text)))
+            elif kind == "round" or text == "(":
+                waiting.append("ROUND" if kind == "round" else "(")
+                continue
+            elif text in "+-":
+                waiting.append("plus" if text == "+" else "minus")
+                continue
+            else:
+                return None
+            operand_next = False
+        elif kind != "sign" or text == "(":
+            return None
+        elif text in "+-*/":
+            settle(BINDS[text])
+            waiting.append(text)
+            operand_next = True
+        else:
+            settle(1)
+            opened = waiting.pop() if waiting else None
+            if text == ",":
+                if opened != "ROUND":
+                    return None
+                waiting.append("ROUND,")
+                operand_next = True
+            elif opened is None:
+                return None
+            elif opened != "(":
+                out.append(("round", opened == "ROUND,"))
+    settle(1)
+    return tuple(out) if out and not operand_next and not waiting else None
+
+
+class Row:
+    """The cells of one row, whose formulas can be evaluated."""
+
+    def __init__(self, kinds: list, texts: list):
+        self.kinds, self.texts = kinds, texts
+
+    def holds_formula(self, column: int) -> bool:
+        text = self.texts[column] if column < len(self.texts) else None
+        return text is not None and (self.kinds[column] == "formula" or text.startswith("="))
+
+    def read(self, column: int, path: tuple[int, ...]) -> Decimal:
+        """What a reference to the column stands for; `path` are the columns followed so far."""
+        if self.holds_formula(column):
+            return self.result(column, path) or Decimal(0)
+        text = self.texts[column] if column < len(self.texts) else None
+        if text is not None and self.kinds[column] in ("number", "text") and NUMERIC_TEXT.fullmatch(text.strip()):
+            return Decimal(text.strip())
+        return Decimal(0)
+
+    def result(self, column: int, path: tuple[int, ...] = ()) -> Decimal | None:
+        """The value of the column's formula; raises DividedByZero if it fails."""
+        program = steps(self.texts[column].removeprefix("="))
+        if program is None or any(kind == "column" and value in path for kind, value in program):
+            return None
+        stack: list[Decimal | None] = []
+        with localcontext(PRECISION):
+            for kind, value in program:
+                try:
+                    if kind == "number":
+                        stack.append(value)
+                    elif kind == "column":
+                        stack.append(self.read(value, (*path, value)))
+                    elif kind in ("plus", "minus"):
+                        last = stack.pop()
+                        stack.append(last if last is None else +last if kind == "plus" else -last)
+                    elif kind == "round":
+                        places = stack.pop() if value else Decimal(0)
+                        last = stack.pop()
+                        known = places is not None and last is not None
+                        stack.append(last.quantize(Decimal(1).scaleb(-int(places)), rounding=ROUND_HALF_UP) if known else None)
+                    else:
+                        right, left = stack.pop(), stack.pop()
+                        if left is None or right is None:
+                            stack.append(None)
+                        elif kind != "/":
+                            stack.append(APPLY[kind](left, right))
+                        elif right:
+                            stack.append(left / right)
+                        elif left:
+                            raise DividedByZero
+                        else:
+                            stack.append(None)
+                except (InvalidOperation, Overflow):  # beyond what 28 digits or the exponent can hold
+                    stack.append(None)
+        return stack[0]
+
+
+def evaluate_row(kinds: list, texts: list, positions: list[int]) -> tuple[list, list]:
     """Evaluate the formula cells of one row at the given positions.
 
     Returns two lists aligned to ``positions``: the value as text rounded to
-    18 places (or None) and whether the formula fails on division by zero.
+    18 places (or None) and whether the formula fails on division by zero
+    (None where there is no formula).
     """
-    values, fails = [], []
-    for pos in positions:
-        if pos >= len(texts) or texts[pos] is None:
-            values.append(None)
-            fails.append(None)
-            continue
-        text = texts[pos]
-        if not (kinds[pos] == "formula" or text.startswith("=")):
-            values.append(None)
-            fails.append(None)
-            continue
-        try:
-            value = evaluate_formula(text, kinds, texts)
-        except DivisionByZero:
-            values.append(None)
-            fails.append(True)
-            continue
-        fails.append(False)
-        if value is None or not value.is_finite():
-            values.append(None)
-            continue
-        try:
-            rounded = value.quantize(STORED_QUANTUM, rounding=ROUND_HALF_EVEN, context=Context(prec=60))
-        except InvalidOperation:
-            values.append(None)
-            continue
-        values.append(format(rounded, "f"))
+    row, values, fails = Row(kinds, texts), [], []
+    for position in positions:
+        value = failed = None
+        if row.holds_formula(position):
+            try:
+                value, failed = row.result(position), False
+            except DividedByZero:
+                failed = True
+        if value is not None:
+            try:
+                value = format(value.quantize(STORED, ROUND_HALF_EVEN, WIDE), "f")
+            except InvalidOperation:
+                value = None
+        values.append(value)
+        fails.append(failed)
     return values, fails
 
 

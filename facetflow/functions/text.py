@@ -56,9 +56,13 @@ def is_plain_decimal(c) -> Column:
 
 
 def text_to_decimal(c) -> Column:
-    """Plain numeric text (already stripped) as decimal(38,18); otherwise NULL."""
+    """Plain numeric text (already stripped) as decimal(38,18), half-even; otherwise NULL.
+
+    The cast rounds halves away from zero. That differs only for an exact half
+    after an even 18th digit, which is cut off first.
+    """
     c = col_(c)
-    return F.when(is_plain_decimal(c), c.try_cast(DECIMAL))
+    return F.when(is_plain_decimal(c), F.regexp_replace(c, r"(\.[0-9]{17}[02468])50*$", "$1").try_cast(DECIMAL))
 
 
 def is_formula(cell: Column) -> Column:

@@ -90,7 +90,7 @@ def find_new_keys(looked_up: DataFrame) -> DataFrame:
         )
         .select("normalized_key", "first.*")
     )
-    ranked = global_row_number(firsts, [F.col(c) for c in SOURCE_ORDER], "first_rank", partitions=4)
+    ranked = global_row_number(firsts, [F.col(c) for c in SOURCE_ORDER], "first_rank")
     return ranked.select(
         "normalized_key",
         "first_rank",
@@ -148,7 +148,7 @@ def allocate_codes(new_keys: DataFrame, normalized_lookup: DataFrame) -> DataFra
     classified = cut_lineage(classified)
     fresh = classified.filter(F.col("source").isNull() | (F.col("source") == "none"))
     high = _high_number(normalized_lookup)
-    fresh = global_row_number(fresh, [F.col("first_rank")], "_fresh_rank", partitions=4)
+    fresh = global_row_number(fresh, [F.col("first_rank")], "_fresh_rank")
     fresh_codes = fresh.select(
         "normalized_key",
         (F.lit(high) + F.col("_fresh_rank")).cast("string").alias("_number"),
@@ -163,13 +163,13 @@ def allocate_codes(new_keys: DataFrame, normalized_lookup: DataFrame) -> DataFra
     resolved = fresh_codes.unionByName(from_dict)
     pending = classified.filter(F.col("source") == "earlier").select("normalized_key", "base_key")
     # Chains such as 'X AB AB' resolve one level per round.
-    while True:
+    while not pending.isEmpty():
         step = pending.join(
             resolved.select(F.col("normalized_key").alias("base_key"), F.col("color_code").alias("_base_code")),
             "base_key",
         ).select("normalized_key", _inherited(F.col("_base_code")).alias("color_code"))
         step = cut_lineage(step)
-        if step.count() == 0:
+        if step.isEmpty():
             break
         resolved = resolved.unionByName(step)
         pending = pending.join(step.select("normalized_key"), "normalized_key", "left_anti")
@@ -177,7 +177,7 @@ def allocate_codes(new_keys: DataFrame, normalized_lookup: DataFrame) -> DataFra
         "normalized_key",
         "first_rank",
         "color_code",
-        (F.col("source").isin("dictionary", "earlier")).alias("inherited"),
+        F.coalesce(F.col("source").isin("dictionary", "earlier"), F.lit(False)).alias("inherited"),
         "base_key",
         "source",
     )

@@ -80,25 +80,24 @@ def _text(i: int) -> Column:
 def routed_rows(price_files: DataFrame, sheet_rows: DataFrame, layouts: Sequence[str] = (FACETED, SEWON)) -> DataFrame:
     """Sheet rows of readable files routed to one of ``layouts``, with file tags.
 
+    Each row is routed by its own file name, so sheets split off a consolidated
+    workbook count as the price lists they are named after.
+
     Adds parser_name, and the cut and fixation that faceted file names carry.
     Re-delivered copies are still present; callers collapse them after
     narrowing the rows.
     """
-    lower = F.lower(F.col("source_file"))
-    files = (
-        price_files.filter(F.col("read_error").isNull())
-        .select("file_id", parser_for(F.col("source_file")).alias("parser_name"), lower.alias("_lower"))
-        .filter(F.col("parser_name").isin(*layouts))
-        .select(
-            "file_id",
-            "parser_name",
-            F.when(F.col("parser_name") == FACETED, F.when(F.col("_lower").contains("12cut"), "12cut").otherwise("16cut"))
-            .alias("_tag_cut"),
-            F.when(F.col("parser_name") == FACETED, F.when(F.col("_lower").contains("hot"), "hot").otherwise("non"))
-            .alias("_tag_fixation"),
-        )
+    name = F.lower(F.col("source_file"))
+    faceted = F.col("parser_name") == FACETED
+    rows = sheet_rows.withColumn("parser_name", parser_for(F.col("source_file"))).filter(F.col("parser_name").isin(*layouts))
+    rows = rows.withColumns(
+        {
+            "_tag_cut": F.when(faceted, F.when(name.contains("12cut"), "12cut").otherwise("16cut")),
+            "_tag_fixation": F.when(faceted, F.when(name.contains("hot"), "hot").otherwise("non")),
+        }
     )
-    return sheet_rows.join(files, "file_id")
+    failed = price_files.filter(F.col("read_error").isNotNull()).select("file_id")
+    return rows.join(failed, "file_id", "left_anti")
 
 
 # --- faceted -----------------------------------------------------------------

@@ -69,8 +69,10 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     t = Tables(spark, landing_dir)
     status = inbox.ingest_price_files(t.price_files, t.raw("sheet_rows"))
     status.write.mode("errorifexists").parquet(f"{out_dir}/files")
-    routed = inbox.file_status(t.price_files).filter(F.col("status") == "routed").select("file_id", "parser_name")
-    rows = t.sheet_rows.join(routed, "file_id")
+    # Rows of readable files without a layout are kept too, under a NULL parser_name.
+    readable = t.price_files.filter(F.col("read_error").isNull()).select("file_id")
+    parsers = inbox.file_status(t.price_files).filter(F.col("status") == "routed").select("file_id", "parser_name")
+    rows = t.sheet_rows.join(readable.join(parsers, "file_id", "left"), "file_id")
     rows.write.mode("errorifexists").partitionBy("parser_name").parquet(f"{out_dir}/rows")
     failures = quality.quarantine_files(t.price_files, t.raw("sheet_rows"))
     failures.write.mode("errorifexists").parquet(f"{out_dir}/errors")

@@ -57,7 +57,7 @@ def split_by_sheet(spark, landing_dir):
     out = new_run_dir(spark, "split_by_sheet")
     rows = routing.split_by_sheet(t.price_files, t.sheet_rows, t.sheet_titles)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(out)
-    return spark.read.parquet(out).select(
+    return spark.read.schema(rows.schema).parquet(out).select(
         "file_id", "origin_file", "source_file", "sheet_index", "source_sheet", "source_row", "cells"
     )
 

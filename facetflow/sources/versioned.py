@@ -17,6 +17,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def committed_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Version numbers under ``root`` whose folder holds a ``_SUCCESS`` marker."""
     fs, p = _fs(spark, root)

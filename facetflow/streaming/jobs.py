@@ -24,21 +24,23 @@ from facetflow.operators import audit, inbox, quality
 from facetflow.plans import jobs
 from facetflow.plans.pipeline import CatalogRun
 from facetflow.plans.workspace import ensure_checkpoint_dir, new_run_dir
-from facetflow.sources.tables import SCHEMAS
-from facetflow.sources.versioned import latest_path, version_path
+from facetflow.sources.tables import SCHEMAS, table_path
+from facetflow.sources.versioned import is_folder, latest_path, version_path
 
-# Files taken per micro-batch.
-FILES_PER_TRIGGER = 1
 
+def read_stream(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A landing table as a stream, with its declared schema.
 
-def read_stream(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    """A landing table as a stream, with its declared schema."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(landing_dir)
-    )
+    The table is a folder to which files are added, or a single file.
+    ``files_per_batch`` bounds a micro-batch; by default it takes all new files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(landing_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(landing_dir)
 
 
 def _drain(writer, checkpoint: str) -> None:

@@ -1,68 +1,60 @@
-"""Sew-on formula dialect, evaluated without Spark."""
-
-from decimal import Decimal
+"""Sew-on formula dialect, evaluated without Spark. The formulas are made up for the tests."""
 
 import pytest
 
-from facetflow.functions.arithmetic import column_number, evaluate_formula, evaluate_row
+from facetflow.functions.arithmetic import column_number, evaluate_row
 
 
-def row(*cells):
-    kinds = [c[0] if c else None for c in cells]
-    texts = [c[1] if c else None for c in cells]
-    return kinds, texts
+def value(*cells):
+    """Value and failure of the first cell; strings that start with '=' are formulas."""
+    kinds = ["formula" if isinstance(c, str) and c[:1] == "=" else "text" if isinstance(c, str) else "number" for c in cells]
+    values, fails = evaluate_row(kinds, [None if c is None else str(c) for c in cells], [0])
+    return (None if values[0] is None else float(values[0])), fails[0]
 
 
 def test_column_letters():
-    assert column_number("A") == 0
-    assert column_number("h") == 7
-    assert column_number("AA") == 26
-
-
-def test_round_and_product():
-    kinds, texts = row(("text", "BLUE"), None, None, ("formula", "=ROUND(12.7926,0)"), None, ("formula", "=5*180"))
-    assert evaluate_formula(texts[3], kinds, texts) == Decimal("13")
-    assert evaluate_formula(texts[5], kinds, texts) == Decimal("900")
-
-
-def test_references_read_the_same_row():
-    kinds, texts = row(None, None, None, None, None, ("number", "100"), ("number", "40"), ("formula", "=F637-G637"))
-    assert evaluate_formula(texts[7], kinds, texts) == Decimal("60")
-
-
-def test_self_reference_counts_inner_formula_as_zero():
-    kinds, texts = row(*[None] * 7, ("formula", "=H5+1"))
-    assert evaluate_formula(texts[7], kinds, texts) == Decimal("1")
-
-
-def test_double_minus_and_blank_reference():
-    kinds, texts = row(("formula", "=5--3"), ("formula", "=C1+2"))
-    assert evaluate_formula(texts[0], kinds, texts) == Decimal("8")
-    assert evaluate_formula(texts[1], kinds, texts) == Decimal("2")
-
-
-@pytest.mark.parametrize("text", ["=", "= 5", "=$A$1", "=SUM(A1:B1)", "=2^3", "=0/0"])
-def test_unsupported_is_null(text):
-    kinds, texts = row(("formula", text))
-    assert evaluate_formula(text, kinds, texts) is None
-
-
-def test_division_by_zero_fails_the_cell():
-    kinds, texts = row(None, None, None, ("formula", "=1/0"), None, None, None, ("formula", "=D1+1"))
-    values, fails = evaluate_row(kinds, texts, [3, 7])
-    assert values == [None, None]
-    assert fails == [True, True]
-
-
-def test_rounding_half_away_and_negative_digits():
-    kinds, texts = row(("formula", "=ROUND(2.5)"), ("formula", "=ROUND(-2.5)"), ("formula", "=ROUND(1234,-2)"))
-    assert evaluate_formula(texts[0], kinds, texts) == Decimal("3")
-    assert evaluate_formula(texts[1], kinds, texts) == Decimal("-3")
-    assert evaluate_formula(texts[2], kinds, texts) == Decimal("1.2E+3")
-
-
-def test_stored_value_keeps_eighteen_places():
-    kinds, texts = row(("formula", "=20/3*3"))
-    values, fails = evaluate_row(kinds, texts, [0])
-    assert fails == [False]
-    assert values == ["20.000000000000000000"]
+    assert [column_number(x) for x in ("A", "j", "AB")] == [0, 9, 27]
+
+
+@pytest.mark.parametrize(
+    ("formula", "expected"),
+    [
+        ("=2+3*4", 14),
+        ("=(2+3)*4", 20),
+        ("=9-4-3", 2),
+        ("=48/4/3", 4),
+        ("=-6*-2", 12),
+        ("=8---1", 7),
+        ("=round( 7/2 )", 4),
+        ("=ROUND(-4.5)", -5),
+        ("=Round(8765, -3)", 9000),
+        ("=ROUND(0.126*2, 1+1.9)", 0.25),
+        ("=" + "(" * 5000 + "3" + ")" * 5000, 3),
+    ],
+)
+def test_grammar(formula, expected):
+    assert value(formula) == (expected, False)
+
+
+@pytest.mark.parametrize("formula", ["=", "= 4", "=$B$2", "=SUM(B1:C1)", "=3^2", "=0/0", "=1/0)", "=(1/0", "=4 5", "=ROUND(1,2,3)", "=*3", "=3+", "=()"])
+def test_anything_else_is_null_and_never_fails(formula):
+    assert value(formula) == (None, False)
+
+
+def test_references():
+    assert value("=B9*c2", 15, " 2.5 ") == (37.5, False)
+    assert value("=B1+C1+Z1+3", "n/a", None) == (3, False)
+    assert value("=B1+1", "=C1*2", "=D1-1", 6) == (11, False)
+    assert value("=B1*3", "=20/3") == (20, False)
+    # A is followed once; there its formula meets A again and is NULL, which reads as 0.
+    assert value("=A7+4") == (4, False)
+
+
+def test_division_by_zero_fails_every_formula_that_reaches_it():
+    assert value("=5/0") == (None, True)
+    assert value("=0/0+5/0") == (None, True)
+    assert value("=B1+1", "=2/(3-3)") == (None, True)
+
+
+def test_cells_without_formula_have_no_result():
+    assert value(12) == (None, None)
