@@ -5,24 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a configuration table that may be read into the
-# driver (sheet title mappings, layout lists). Larger tables are an error,
-# never truncated.
-FIXED_TABLE_MAX_ROWS = 10_000
-
-# Row bound under which a derived lookup side is broadcast after its size has
-# been measured; above it the join falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fixed_table_rows(df: DataFrame, max_rows: int = FIXED_TABLE_MAX_ROWS) -> list:
-    """Rows of a small configuration table, refusing tables over the bound."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table has more than {max_rows} rows")
-    return rows
-
-
 def checkpoint_dir(spark) -> str:
     """The shared checkpoint folder of the session (spark.checkpoint.dir)."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
@@ -45,15 +27,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def measured_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger sides stay shuffle joins.
-
-    ``df`` should be cheap to recompute or already materialized.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def global_row_number(df: DataFrame, order: list, name: str, partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in ``order`` without sending them through one task.
 

@@ -179,6 +179,38 @@ def _count_before(late: DataFrame, files: DataFrame, column: str, inclusive: boo
     )
 
 
+def _count_containing(late: DataFrame) -> DataFrame:
+    """Per late file: how many were modified no later and landed no earlier, itself included.
+
+    Late files are numbered by modification time. Those modified no later than f
+    are the first c of them, which fall into at most log2(c) blocks of a power
+    of two: one for each bit of c. Every file is listed under its block of each
+    size, in order of landing, so that one distributed numbering answers for
+    all blocks how many of their files landed no earlier than f.
+    """
+    numbered = global_row_number(late.select("file_id", "modified_at", "landed_at"), [F.col("modified_at"), F.col("file_id")], "_rank")
+    upto = numbered.groupBy("modified_at").agg(F.max("_rank").alias("_upto"))
+    total = numbered.count()
+    sizes = F.sequence(F.lit(0), F.lit(max(total, 1).bit_length()))
+    landed = (-F.unix_micros(F.col("landed_at"))).alias("_landed")
+    files = numbered.select(F.explode(sizes).alias("_size"), "_rank", landed).select(
+        "_size", F.expr("shiftright(_rank - 1, _size)").alias("_block"), "_landed", F.lit(0).alias("_kind"), F.col("_rank").alias("file_id")
+    )
+    asked = numbered.join(upto, "modified_at").select(F.explode(sizes).alias("_size"), "_upto", landed, "file_id")
+    asked = asked.filter(F.expr("shiftright(_upto, _size) % 2 = 1")).select(
+        "_size", F.expr("shiftright(_upto, _size) - 1").alias("_block"), "_landed", F.lit(1).alias("_kind"), "file_id"
+    )
+    order = [F.col(c) for c in ("_size", "_block", "_landed", "_kind", "file_id")]
+    merged = global_row_number(files.unionByName(asked), order, "_pos").filter("_kind = 1")
+    among = global_row_number(asked, order, "_asked").select("_size", "file_id", "_asked")
+    earlier = F.col("_size") * F.lit(total) + F.expr("shiftleft(_block, _size)")  # files listed under the blocks before
+    return (
+        merged.join(among, ["_size", "file_id"])
+        .groupBy("file_id")
+        .agg(F.sum(F.col("_pos") - F.col("_asked") - earlier).alias("_containing"))
+    )
+
+
 def late_arrivals(price_files: DataFrame) -> DataFrame:
     """Late files, each with how many later-modified files landed before it.
 
@@ -189,19 +221,13 @@ def late_arrivals(price_files: DataFrame) -> DataFrame:
                     + #(modified at or before f and landed at or after f)
 
     The first two are rank counts over all files. In the last term, any such
-    file's delay is at least f's delay, so it is itself late: that term pairs
-    late files with late files only, through a join on containing intervals.
+    file's delay is at least f's delay, so it is itself late: that term counts
+    among late files only (see _count_containing).
     """
     late = late_files(price_files)
     landed_before = _count_before(late, price_files, "landed_at", inclusive=False)
     modified_by = _count_before(late, price_files, "modified_at", inclusive=True)
-    inner = late.select("file_id", "modified_at", "landed_at")
-    outer = late.select(F.col("modified_at").alias("o_mod"), F.col("landed_at").alias("o_land"))
-    containing = (
-        inner.join(outer, (F.col("o_mod") <= F.col("modified_at")) & (F.col("o_land") >= F.col("landed_at")))
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("_containing"))
-    )
+    containing = _count_containing(late)
     return (
         late.join(landed_before, "file_id")
         .join(modified_by, "file_id")

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetflow.operators.common import fixed_table_rows
 
 FACETED = "cut"
 SEWON = "k9"
@@ -87,18 +86,29 @@ def consolidated_files(price_files: DataFrame) -> DataFrame:
 def split_by_sheet(price_files: DataFrame, sheet_rows: DataFrame, sheet_titles: DataFrame) -> DataFrame:
     """Rows of consolidated workbooks' mapped sheets, relabelled with the target name.
 
-    ``sheet_rows`` must already hold one copy per row. The title mapping is a
-    small fixed table, so it is broadcast; the file list is joined as the
-    planner sees fit (it broadcasts it only when its measured size is small).
+    ``sheet_rows`` must already hold one copy per row. Titles and file list are
+    joined as the planner sees fit (it broadcasts a side only when it is small).
     """
     files = consolidated_files(price_files).withColumnRenamed("source_file", "origin_file")
     rows = sheet_rows.drop("source_file").join(files, "file_id", "inner")
-    rows = rows.join(F.broadcast(sheet_titles.withColumnRenamed("target_file", "source_file")), "source_sheet", "inner")
+    rows = rows.join(sheet_titles.withColumnRenamed("target_file", "source_file"), "source_sheet", "inner")
     return rows.select(
         "file_id", "origin_file", "source_file", "sheet_index", "source_sheet", "source_row", "cells"
     )
 
 
+def with_split_sheets(sheet_rows: DataFrame, sheet_titles: DataFrame) -> DataFrame:
+    """``sheet_rows`` with mapped sheets of consolidated workbooks under their target names.
+
+    Such rows then count as price lists. If a file with a target's name has
+    landed too, the products of both are kept.
+    """
+    titles = sheet_titles.select(F.col("source_sheet").alias("_title"), F.col("target_file").alias("_target"))
+    split = F.col("source_file").startswith(CONSOLIDATED_PREFIX) & (F.col("source_sheet") == F.col("_title"))
+    named = sheet_rows.join(titles, split, "left").withColumn("source_file", F.coalesce("_target", "source_file"))
+    return named.select(sheet_rows.columns)
+
+
 def sheet_status(price_files: DataFrame, sheet_rows: DataFrame, sheet_titles: DataFrame) -> DataFrame:
     """What the split makes of every sheet of every consolidated workbook.
 
@@ -113,7 +123,7 @@ def sheet_status(price_files: DataFrame, sheet_rows: DataFrame, sheet_titles: Da
         "exists", F.lit(True)
     )
     titles = sheet_titles.join(existing, "target_file", "left")
-    labelled = sheets.join(F.broadcast(titles), "source_sheet", "left").select(
+    labelled = sheets.join(titles, "source_sheet", "left").select(
         "file_id",
         "source_file",
         "sheet_index",
@@ -124,21 +134,12 @@ def sheet_status(price_files: DataFrame, sheet_rows: DataFrame, sheet_titles: Da
         .otherwise(F.lit("created"))
         .alias("status"),
     )
-    # Every file expects every title: the fixed title list becomes a literal
-    # array exploded per file, so no join is needed to pair them.
-    title_pairs = [
-        F.struct(F.lit(r["source_sheet"]).alias("source_sheet"), F.lit(r["target_file"]).alias("target_file"))
-        for r in fixed_table_rows(sheet_titles.select("source_sheet", "target_file"))
-    ]
-    if title_pairs:
-        expected = files.select("file_id", "source_file", F.inline(F.array(*title_pairs)))
-    else:
-        expected = files.select(
-            "file_id",
-            "source_file",
-            F.lit(None).cast("string").alias("source_sheet"),
-            F.lit(None).cast("string").alias("target_file"),
-        ).limit(0)
+    # Every file expects every title; the constant key pairs them by an ordinary join.
+    expected = (
+        files.withColumn("_all", F.lit(1))
+        .join(sheet_titles.select(F.lit(1).alias("_all"), "source_sheet", "target_file"), "_all")
+        .select("file_id", "source_file", "source_sheet", "target_file")
+    )
     present = sheets.select("file_id", "source_sheet")
     skipped = expected.join(present, ["file_id", "source_sheet"], "left_anti").select(
         "file_id",

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.operators import codes, dictionary, enrich, layouts, quality
+from facetflow.operators import codes, dictionary, enrich, layouts, quality, routing
 from facetflow.operators.common import cut_lineage
 from facetflow.sources.tables import Tables
 
@@ -59,8 +59,12 @@ class CatalogRun:
 
     @property
     def raw_rows(self) -> DataFrame:
-        """Sheet rows as landed, copies included (layouts collapse them late)."""
-        return self.tables.raw("sheet_rows")
+        """Sheet rows, copies included (layouts collapse them late).
+
+        A full build also reads the price lists inside consolidated workbooks.
+        """
+        rows = self.tables.raw("sheet_rows")
+        return routing.with_split_sheets(rows, self.tables.sheet_titles) if self.quarantine_formula_failures else rows
 
     @cached_property
     def entries(self) -> DataFrame:
