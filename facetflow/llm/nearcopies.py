@@ -6,9 +6,10 @@ sets, and linked documents are grouped.
 
 Equal sets are one class from the start, and only one document of a class goes
 on. Inside a bucket nobody is compared with everybody: members are compared with
-the bucket's ends, and only where a bucket still holds several groups
-afterwards are these compared further. So a bucket of n members costs about n
-comparisons, however large it is.
+the bucket's ends, so a bucket of n members costs about n comparisons. Members
+of buckets that hold several groups even then, such as texts around the same
+boilerplate, are paired by their rarest shingles instead: sets that overlap
+enough share one of those, whatever else they have in common.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetflow.llm.bytetext import BASE, PRINTED, Texts, add_columns, mix, shingles
@@ -25,6 +26,8 @@ from facetflow.llm.components import connected_components
 from facetflow.llm.ordering import sized, stored
 
 BANDS, ROWS = 20, 3
+#: Rounds in which buckets are folded around their ends, before what is left is paired exactly.
+FOLDS = 3
 
 
 def super_minhash(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
@@ -141,6 +144,47 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
     return met.select(F.greatest("doc_id", "end.doc_id").alias("a"), F.least("doc_id", "end.doc_id").alias("b")).distinct()
 
 
+def _shingle_rows(docs: DataFrame, size: int) -> DataFrame:
+    """One row for each distinct shingle of each document."""
+
+    def run(batch: pa.RecordBatch) -> list[pa.Array]:
+        found, bounds = distinct_shingles(Texts.of(batch.column("text")).lower(), size)
+        return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.view(np.int64)))]
+
+    return add_columns(docs, "text", "shingles array<long>", run, ["doc_id"]).select("doc_id", F.explode("shingles").alias("shingle"))
+
+
+def _undecided_pairs(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs of different groups that may still be linked, from buckets whose members didn't all meet.
+
+    Shingles are ranked within each set from the most to the least common. If two
+    sets overlap enough, the rarest shingle they share has so high a rank in both
+    that all from there on could make up the overlap; no other pairs are formed.
+    Inside the group of a shingle, only members outside its largest component
+    meet everybody, so thousands of copies of one text don't meet each other.
+    """
+    # In a bucket of three, everybody has met an end.
+    open_buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).filter("n > 3 and low != high")
+    open_sets = stored(members.join(open_buckets.select("bucket"), "bucket", "left_semi").select("doc_id", "n_shingles", "component").distinct())
+    texts = docs.select("doc_id", "text").join(sized(open_sets.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = stored(_shingle_rows(texts, size))
+    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    order = Window.partitionBy("doc_id").orderBy(F.desc("n"), "shingle")
+    ranked = rows.join(common, "shingle").withColumn("rank", F.row_number().over(order)).drop("n").join(open_sets, "doc_id")
+    ranked = stored(ranked.filter(100 * F.col("rank") >= percent * F.col("n_shingles")))
+    largest = ranked.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+    largest = largest.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).filter("groups > 1").drop("groups")
+    held = ranked.join(largest, "shingle")
+    others = held.filter("component != largest").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n_shingles", "component", "rank")])
+    overlap = (100 + percent) * F.least("rank", "other_rank") >= percent * (F.col("n_shingles") + F.col("other_n_shingles"))
+    met = held.withColumnRenamed("shingle", "own").join(others, (F.col("own") == F.col("shingle")) & (F.col("component") != F.col("other_component")) & overlap)
+    return met.select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b")).distinct()
+
+
+def _untested(pairs: DataFrame, tested: DataFrame | None) -> DataFrame:
+    return stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
+
+
 def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `kept` for every row of `docs` (doc_id, text).
 
@@ -159,16 +203,13 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"))
     links, groups, tested = None, None, None
-    while True:
+    for last in [False] * FOLDS + [True]:
         own = members.withColumn("component", F.col("doc_id"))
         if groups is not None:
             own = members.join(groups, members.doc_id == groups.node, "left").select("doc_id", "n_shingles", "bucket", F.coalesce("component", "doc_id").alias("component"))
-        pairs = _candidates(own, percent)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs)
+        pairs = _untested(_undecided_pairs(own, docs, size, percent) if last else _candidates(own, percent), tested)
         if pairs.isEmpty():
-            break
+            continue
         tested = pairs if tested is None else tested.union(pairs)
         new = stored(confirmed(pairs, docs, size, percent))
         if not new.isEmpty():

@@ -181,6 +181,17 @@ def test_near_copies_agree_with_all_pairs(docs, none):
     assert nearcopies.group_near_copies(none).count() == 0
 
 
+def test_copies_among_texts_with_the_same_boilerplate_are_linked(spark):
+    shared = [f"common{k}" for k in range(200)]
+    rows = [(i, " ".join([*shared, *(f"alone{i}x{k}" for k in range(30))])) for i in (-1, 2000)]  # the first and last have no copy
+    for k in range(200):
+        own = [f"own{k}x{i}" for i in range(30)]
+        rows.append((k, " ".join(shared + own)))  # any two overlap by 77%, those with the same words of their own by 82%
+        rows.append((1000 - k, " ".join(shared + own[:8] + [f"new{k}x{i}" for i in range(22)])))
+    found = nearcopies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: min(i, 1000 - i) if 0 <= i <= 1000 else i for i, _ in rows}
+
+
 def test_signature_estimates_overlap():
     draw = np.random.default_rng(1)
     one = draw.integers(0, 1 << 63, 400).astype(np.uint64)
