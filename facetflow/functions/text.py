@@ -142,11 +142,6 @@ def code_display(c) -> Column:
     return F.when(digits.isNotNull(), F.concat(padded, plus)).otherwise(c)
 
 
-def is_variant_color(c) -> Column:
-    """A color whose case-folded form ends with ' ab' (an 'X AB' variant)."""
-    return F.lower(col_(c)).endswith(" ab")
-
-
 def column_index(letters: Column) -> Column:
     """Spreadsheet column letters to a zero-based index (A = 0, any case)."""
     idx = F.aggregate(

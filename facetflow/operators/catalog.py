@@ -23,10 +23,6 @@ FIRST_ROW = 2
 MAX_ROWS_PER_FILE = 1_048_575
 
 
-def sort_columns() -> list:
-    return [F.coalesce(F.col(c), F.lit("")) for c in SORT_TEXT] + [F.col(c) for c in SOURCE_ORDER]
-
-
 def number_catalog_rows(enriched: DataFrame, partitions: int | None = None) -> DataFrame:
     """Adds catalog_row: position in the catalog order, starting at 2.
 

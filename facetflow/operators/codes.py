@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from facetflow.functions.keys import canonical_display, color_keys, normalized_key, shape_display
 from facetflow.functions.text import clean_text, code_display, code_number, has_text, name_style, strip_ws
-from facetflow.operators.common import cut_lineage, global_row_number
+from facetflow.operators.common import global_row_number, written_stage
 
 ROW_KEY = ["file_id", "sheet_index", "source_row"]
 # New codes start above this number.
@@ -145,7 +145,7 @@ def allocate_codes(new_keys: DataFrame, normalized_lookup: DataFrame) -> DataFra
             .alias("source"),
         )
     )
-    classified = cut_lineage(classified)
+    classified = written_stage(classified)
     fresh = classified.filter(F.col("source").isNull() | (F.col("source") == "none"))
     high = _high_number(normalized_lookup)
     fresh = global_row_number(fresh, [F.col("first_rank")], "_fresh_rank")
@@ -168,7 +168,7 @@ def allocate_codes(new_keys: DataFrame, normalized_lookup: DataFrame) -> DataFra
             resolved.select(F.col("normalized_key").alias("base_key"), F.col("color_code").alias("_base_code")),
             "base_key",
         ).select("normalized_key", _inherited(F.col("_base_code")).alias("color_code"))
-        step = cut_lineage(step)
+        step = written_stage(step)
         if step.isEmpty():
             break
         resolved = resolved.unionByName(step)

@@ -5,26 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-def checkpoint_dir(spark) -> str:
-    """The shared checkpoint folder of the session (spark.checkpoint.dir)."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
+from facetflow.plans.workspace import ensure_checkpoint_dir, new_run_dir
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+def written_stage(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to the shared output folder and read back.
 
     Used where one intermediate result feeds several outputs, so it is
-    computed once and survives the loss of an executor.
+    computed once and survives the loss of an executor. Spark knows the size of
+    what it reads back, and broadcasts a small table to a join by itself.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, "stages")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def global_row_number(df: DataFrame, order: list, name: str, partitions: int | None = None) -> DataFrame:
@@ -42,8 +35,9 @@ def global_row_number(df: DataFrame, order: list, name: str, partitions: int | N
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_pid", F.spark_partition_id()
     )
-    # Written once: counts and numbering must see the very same partitions.
-    ranged = cut_lineage(ranged)
+    # Written once, in order: counts and numbering must see the very same partitions.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select(
         "_pid",

@@ -283,12 +283,6 @@ def extract_products(
     return _carry_and_finish(faceted.unionByName(sewon), keep_fails)
 
 
-def sewon_formula_failures(price_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Sew-on files in which some kept row's price or stock divides by zero."""
-    kept = sewon_values(filter_sewon_rows(routed_rows(price_files, sheet_rows, [SEWON])))
-    return kept.filter("formula_fails").select("file_id").distinct()
-
-
 # --- user-supplied layouts ---------------------------------------------------
 
 Layout = tuple[str, Callable[[Column], Column], Callable[[DataFrame], DataFrame]]

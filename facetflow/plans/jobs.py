@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.operators import audit, catalog, codes, dictionary, inbox, layouts, quality, routing
+from facetflow.operators import audit, catalog, dictionary, inbox, layouts, quality, routing
+from facetflow.operators.common import written_stage
 from facetflow.plans.pipeline import CatalogRun
 from facetflow.sources.tables import Tables
 from facetflow.sources.versioned import committed_versions, latest_path, next_path, version_path
@@ -32,15 +33,17 @@ def read_dictionary(spark: SparkSession, tables: Tables, store: str) -> DataFram
 
 def append_generation(
     spark: SparkSession, current: DataFrame, new_entries: DataFrame, store: str, at_least: int = 1
-) -> int | None:
+) -> DataFrame:
     """Write generation max+1: the current entries, then new entries whose key is absent.
 
-    Returns the generation written, or None when nothing was new (no write).
+    Returns the entries added. When nothing is new, nothing is written and the
+    result is empty, with the same columns.
     """
+    fields = ["sheet_index", "source_row", *dictionary.ENTRY_FIELDS]
     keyed_current = dictionary.keyed_entries(current).select("normalized_key")
-    fresh = new_entries.join(keyed_current, "normalized_key", "left_anti").cache()
-    if fresh.limit(1).count() == 0:
-        return None
+    fresh = written_stage(new_entries.join(keyed_current, "normalized_key", "left_anti"))
+    if fresh.isEmpty():
+        return current.select("generation", "entry_order", *fields).limit(0)
     gen, path = next_path(spark, store, "generation", at_least=at_least)
     offset = current.agg(F.coalesce(F.max("entry_order"), F.lit(0))).first()[0]
     appended = fresh.select(
@@ -50,15 +53,15 @@ def append_generation(
         F.lit(None).cast("int").alias("source_row"),
         *dictionary.ENTRY_FIELDS,
     )
-    snapshot = current.select(
-        F.lit(gen).alias("generation"),
-        "entry_order",
-        "sheet_index",
-        "source_row",
-        *dictionary.ENTRY_FIELDS,
-    ).unionByName(appended)
+    snapshot = current.select(F.lit(gen).alias("generation"), "entry_order", *fields).unionByName(appended)
     snapshot.write.mode("errorifexists").parquet(path)
-    return gen
+    return spark.read.parquet(path).filter(F.col("entry_order") > offset)
+
+
+def save_new_colors(run: CatalogRun, current: DataFrame, store: str) -> DataFrame:
+    """Write the colors that `run` gave codes to as the next generation; returns the entries added."""
+    book_latest = run.tables.color_book.agg(F.max("generation")).first()[0]
+    return append_generation(run.spark, current, run.dictionary_entries, store, at_least=(book_latest or 0) + 1)
 
 
 # --- jobs ------------------------------------------------------------------------
@@ -106,11 +109,7 @@ def update_color_dictionary(spark: SparkSession, landing_dir: str, store: str) -
     t = Tables(spark, landing_dir)
     current = read_dictionary(spark, t, store)
     run = CatalogRun(spark, landing_dir, entries=current, quarantine_formula_failures=True)
-    book_latest = t.color_book.agg(F.max("generation")).first()[0]
-    gen = append_generation(spark, current, run.dictionary_entries, store, at_least=(book_latest or 0) + 1)
-    if gen is None:
-        return run.dictionary_entries.limit(0)
-    return spark.read.parquet(version_path(store, "generation", gen)).filter(F.col("sheet_index").isNull())
+    return save_new_colors(run, current, store)
 
 
 def build_catalog(spark: SparkSession, landing_dir: str, out_dir: str, store: str | None = None) -> DataFrame:
@@ -124,8 +123,7 @@ def build_catalog(spark: SparkSession, landing_dir: str, out_dir: str, store: st
     t = Tables(spark, landing_dir)
     current = read_dictionary(spark, t, store)
     run = CatalogRun(spark, landing_dir, entries=current, quarantine_formula_failures=True)
-    book_latest = t.color_book.agg(F.max("generation")).first()[0]
-    append_generation(spark, current, run.dictionary_entries, store, at_least=(book_latest or 0) + 1)
+    save_new_colors(run, current, store)
     sorted_catalog = catalog.sort_catalog(run.enriched)
     catalog.write_catalog(sorted_catalog, f"{out_dir}/catalog")
     write_issue_log(run.issues, f"{out_dir}/issues")

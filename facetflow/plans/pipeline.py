@@ -1,10 +1,9 @@
 """The catalog build as one lazily assembled plan.
 
 Each stage is a DataFrame built from the previous ones. Products, which feed
-several outputs (catalog, issues, summary, dictionary entries), are cut from
-their lineage once in the shared checkpoint folder, so each output reuses the
-same decoded rows and a lost executor never forces a re-read of the raw
-sheets.
+several outputs (catalog, issues, summary, dictionary entries), are written
+once to the shared output folder, so each output reuses the same decoded rows
+and a lost executor never forces a re-read of the raw sheets.
 """
 
 from __future__ import annotations
@@ -15,19 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetflow.operators import codes, dictionary, enrich, layouts, quality, routing
-from facetflow.operators.common import cut_lineage
+from facetflow.operators.common import written_stage
 from facetflow.sources.tables import Tables
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    """A reused intermediate result, written once to the shared checkpoint folder.
-
-    Downstream plans then start from the written rows: they stay small, never
-    re-run the Python key functions, and survive the loss of an executor.
-    """
-    return cut_lineage(df)
-
-
 class CatalogRun:
     """All stages of one catalog build over a landing folder.
 
@@ -71,14 +61,14 @@ class CatalogRun:
         entries = self._entries
         if entries is None:
             entries = dictionary.read_latest_generation(self.tables.color_book)
-        return _persisted(entries) if self.materialize else entries
+        return written_stage(entries) if self.materialize else entries
 
     @cached_property
     def lookups(self) -> DataFrame:
         # Dictionary-sized (it does not grow with the price lists) and used by
         # several joins: computed once.
         df = dictionary.latest_per_key(self.entries)
-        return _persisted(df) if self.materialize else df
+        return written_stage(df) if self.materialize else df
 
     @property
     def simple_lookup(self) -> DataFrame:
@@ -94,7 +84,7 @@ class CatalogRun:
     def all_products(self) -> DataFrame:
         """Products of every readable routed file, with the formula failure flag."""
         df = layouts.extract_products(self.price_files, self.raw_rows, keep_fails=True)
-        return cut_lineage(df) if self.materialize else df
+        return written_stage(df) if self.materialize else df
 
     @cached_property
     def formula_failures(self) -> DataFrame:
@@ -116,13 +106,12 @@ class CatalogRun:
         df = self.all_products
         if self.quarantine_formula_failures:
             df = df.join(self.formula_failures.select("file_id"), "file_id", "left_anti")
-        df = df.select(*layouts.PRODUCT_COLUMNS)
-        return cut_lineage(df) if self.materialize and self.quarantine_formula_failures else df
+        return df.select(*layouts.PRODUCT_COLUMNS)
 
     @cached_property
     def looked_up(self) -> DataFrame:
         df = codes.with_lookups(self.products, self.simple_lookup, self.normalized_lookup)
-        return _persisted(df) if self.materialize else df
+        return written_stage(df) if self.materialize else df  # the key functions run in Python: once is enough
 
     @cached_property
     def new_keys(self) -> DataFrame:
@@ -131,17 +120,16 @@ class CatalogRun:
     @cached_property
     def allocations(self) -> DataFrame:
         df = codes.allocate_codes(self.new_keys, self.normalized_lookup)
-        return _persisted(df) if self.materialize else df
+        return written_stage(df) if self.materialize else df
 
     @cached_property
     def resolved(self) -> DataFrame:
-        df = codes.resolve_codes(self.looked_up, self.allocations)
-        return _persisted(df) if self.materialize else df
+        return codes.resolve_codes(self.looked_up, self.allocations)
 
     @cached_property
     def enriched(self) -> DataFrame:
         df = enrich.enrich(self.resolved)
-        return _persisted(df) if self.materialize else df
+        return written_stage(df) if self.materialize else df
 
     @cached_property
     def dictionary_entries(self) -> DataFrame:

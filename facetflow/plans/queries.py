@@ -347,9 +347,11 @@ def sort_catalog(spark, landing_dir):
 
 
 def write_catalog(spark, landing_dir):
-    out = new_run_dir(spark, "catalog")
-    catalog.write_catalog(sort_catalog(spark, landing_dir), out)
-    return catalog.read_catalog(spark, out)
+    """Publish the catalog, after the dictionary generation that holds its new codes."""
+    out, run = new_run_dir(spark, "catalog"), _run(spark, landing_dir)
+    jobs.save_new_colors(run, run.entries, f"{out}/dictionary")
+    catalog.write_catalog(catalog.sort_catalog(run.enriched), f"{out}/catalog")
+    return catalog.read_catalog(spark, f"{out}/catalog")
 
 
 def build_catalog(spark, landing_dir):

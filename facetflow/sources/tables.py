@@ -122,12 +122,3 @@ class Tables:
     @property
     def catalog_sheet(self) -> DataFrame:
         return distinct_rows(self.raw("catalog_sheet"), "catalog_sheet")
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def cell_at(cells_col: str, position: int):
-    """The cell at a zero-based position; NULL past the end of the list."""
-    return F.get(F.col(cells_col), position)
