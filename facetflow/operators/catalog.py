@@ -62,6 +62,31 @@ def write_catalog(sorted_catalog: DataFrame, root: str) -> str:
     return path
 
 
+def write_csv(numbered: DataFrame, root: str) -> str:
+    """Write the ten catalog columns as CSV files for import, as a new version; returns its path.
+
+    ``numbered`` comes from number_catalog_rows or sort_catalog, whose partitions
+    follow the catalog order: so do the files, by name. Each file begins with
+    the headers; an empty catalog is one file with the headers alone. Numbers
+    are written without exponent or trailing zeros.
+    """
+    _, path = next_path(numbered.sparkSession, root, "version")
+    quantity = F.call_function("format_number", F.col("quantity"), F.lit("0.##################"))
+    columns = [quantity if c == "quantity" else F.col(c) for c in CATALOG_COLUMNS]
+    (
+        numbered.sortWithinPartitions("catalog_row")
+        .select(*[c.alias(h) for c, h in zip(columns, CATALOG_HEADERS)])
+        .write.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        .mode("errorifexists")
+        .csv(path)
+    )
+    return path
+
+
 def read_catalog(spark, root: str) -> DataFrame:
     """The current published catalog, with English column names."""
     path = latest_path(spark, root, "version")

@@ -104,6 +104,28 @@ def keyed_entries(entries: DataFrame) -> DataFrame:
     ).drop("_keys")
 
 
+def absent_entries(current: DataFrame, new_entries: DataFrame) -> DataFrame:
+    """The new entries whose normalized color no current entry has."""
+    return new_entries.join(keyed_entries(current).select("normalized_key"), "normalized_key", "left_anti")
+
+
+def last_entry_order(entries: DataFrame) -> int:
+    return entries.agg(F.coalesce(F.max("entry_order"), F.lit(0))).first()[0]
+
+
+def next_snapshot(current: DataFrame, added: DataFrame, generation: int, after: int) -> DataFrame:
+    """A whole generation: the current entries, then the added ones from entry_order ``after`` + 1 on."""
+    appended = added.select(
+        F.lit(generation).alias("generation"),
+        (F.lit(after) + F.col("first_rank")).cast("long").alias("entry_order"),
+        F.lit(None).cast("int").alias("sheet_index"),
+        F.lit(None).cast("int").alias("source_row"),
+        *ENTRY_FIELDS,
+    )
+    kept = current.select(F.lit(generation).alias("generation"), *appended.columns[1:])
+    return kept.unionByName(appended)
+
+
 def latest_per_key(entries: DataFrame, by: list[str] | None = None) -> DataFrame:
     """(level, key) -> color_code of the entry with the greatest entry_order.
 

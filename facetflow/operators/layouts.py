@@ -233,6 +233,19 @@ def _sewon_narrow(df: DataFrame) -> DataFrame:
     )
 
 
+def fitting_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Per file, how many distinct rows each layout would keep, whatever the file's name."""
+    as_faceted = F.col("size_text").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull()
+    as_sewon = F.coalesce(is_sewon_size(_cell(SEWON_SIZE)), F.lit(False))
+    fits = faceted_values(sheet_rows).select(*ROW_KEY, as_faceted.alias("_faceted"), as_sewon.alias("_sewon"))
+    return (
+        fits.filter("_faceted or _sewon")
+        .dropDuplicates(ROW_KEY)
+        .groupBy("file_id")
+        .agg(F.count_if("_faceted").alias("faceted_rows"), F.count_if("_sewon").alias("sewon_rows"))
+    )
+
+
 # --- carrying values down ----------------------------------------------------
 
 

@@ -125,6 +125,20 @@ def quarantine_files(price_files: DataFrame, sheet_rows: DataFrame, extra_failur
     )
 
 
+def file_issues(files: DataFrame, severity: str, rule: str, why: Column) -> DataFrame:
+    """One issue for each file (file_id, source_file) that was left out, with the reason."""
+    return files.select(
+        F.lit(severity).alias("severity"),
+        F.lit(rule).alias("rule"),
+        "file_id",
+        "source_file",
+        F.lit(None).cast("string").alias("source_sheet"),
+        F.lit(None).cast("int").alias("sheet_index"),
+        F.lit(None).cast("int").alias("source_row"),
+        F.concat(F.lit("Left out "), F.col("source_file"), F.lit(": "), why).alias("message"),
+    )
+
+
 def collect_issues(validation: DataFrame, quarantine: DataFrame, price_files: DataFrame) -> DataFrame:
     """The run's whole issue log: rule breaks, failed files, unrouted files."""
     product_rows = validation.select(*ISSUE_COLUMNS)

@@ -97,15 +97,19 @@ def split_by_sheet(price_files: DataFrame, sheet_rows: DataFrame, sheet_titles:
     )
 
 
-def with_split_sheets(sheet_rows: DataFrame, sheet_titles: DataFrame) -> DataFrame:
+def with_split_sheets(sheet_rows: DataFrame, sheet_titles: DataFrame, only_mapped: bool = False) -> DataFrame:
     """``sheet_rows`` with mapped sheets of consolidated workbooks under their target names.
 
     Such rows then count as price lists. If a file with a target's name has
-    landed too, the products of both are kept.
+    landed too, the products of both are kept. ``only_mapped`` drops the other
+    sheets of these workbooks.
     """
     titles = sheet_titles.select(F.col("source_sheet").alias("_title"), F.col("target_file").alias("_target"))
     split = F.col("source_file").startswith(CONSOLIDATED_PREFIX) & (F.col("source_sheet") == F.col("_title"))
-    named = sheet_rows.join(titles, split, "left").withColumn("source_file", F.coalesce("_target", "source_file"))
+    joined = sheet_rows.join(titles, split, "left")
+    if only_mapped:
+        joined = joined.filter(~F.col("source_file").startswith(CONSOLIDATED_PREFIX) | F.col("_target").isNotNull())
+    named = joined.withColumn("source_file", F.coalesce("_target", "source_file"))
     return named.select(sheet_rows.columns)
 
 

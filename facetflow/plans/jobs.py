@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from facetflow.operators import audit, catalog, dictionary, inbox, layouts, quality, routing
 from facetflow.operators.common import written_stage
-from facetflow.plans.pipeline import CatalogRun
+from facetflow.plans.pipeline import CatalogRun, PriceListRun
 from facetflow.sources.tables import Tables
 from facetflow.sources.versioned import committed_versions, latest_path, next_path, version_path
 
@@ -39,21 +39,12 @@ def append_generation(
     Returns the entries added. When nothing is new, nothing is written and the
     result is empty, with the same columns.
     """
-    fields = ["sheet_index", "source_row", *dictionary.ENTRY_FIELDS]
-    keyed_current = dictionary.keyed_entries(current).select("normalized_key")
-    fresh = written_stage(new_entries.join(keyed_current, "normalized_key", "left_anti"))
+    fresh = written_stage(dictionary.absent_entries(current, new_entries))
     if fresh.isEmpty():
-        return current.select("generation", "entry_order", *fields).limit(0)
+        return current.select("generation", "entry_order", "sheet_index", "source_row", *dictionary.ENTRY_FIELDS).limit(0)
     gen, path = next_path(spark, store, "generation", at_least=at_least)
-    offset = current.agg(F.coalesce(F.max("entry_order"), F.lit(0))).first()[0]
-    appended = fresh.select(
-        F.lit(gen).alias("generation"),
-        (F.lit(offset) + F.col("first_rank")).cast("long").alias("entry_order"),
-        F.lit(None).cast("int").alias("sheet_index"),
-        F.lit(None).cast("int").alias("source_row"),
-        *dictionary.ENTRY_FIELDS,
-    )
-    snapshot = current.select(F.lit(gen).alias("generation"), "entry_order", *fields).unionByName(appended)
+    offset = dictionary.last_entry_order(current)
+    snapshot = dictionary.next_snapshot(current, fresh, gen, offset)
     snapshot.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).filter(F.col("entry_order") > offset)
 
@@ -132,6 +123,24 @@ def build_catalog(spark: SparkSession, landing_dir: str, out_dir: str, store: st
     return catalog.read_catalog(spark, f"{out_dir}/catalog")
 
 
+def publish_current_catalog(spark: SparkSession, landing_dir: str, out_dir: str, store: str | None = None) -> DataFrame:
+    """Publish what is on sale now: each supplier's newest price list of each kind.
+
+    Writes, each as a new version under ``out_dir``: the dictionary generation
+    with this run's new colors (first, so no published code is unsaved), the
+    catalog as CSV for import, its rows with their origin, and the log of
+    issues and of price lists left out. Returns the rows with their origin.
+    """
+    current = read_dictionary(spark, Tables(spark, landing_dir), store or f"{out_dir}/dictionary")
+    run = PriceListRun(spark, landing_dir, entries=current)
+    save_new_colors(run, current, store or f"{out_dir}/dictionary")
+    catalog.write_csv(run.current_catalog, f"{out_dir}/catalog_csv")
+    write_issue_log(run.issues, f"{out_dir}/issues")
+    _, path = next_path(spark, f"{out_dir}/rows", "version")
+    run.current_catalog.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_issue_log(issues: DataFrame, root: str) -> str:
     """Write the issue log as a new run version, partitioned by severity."""
     _, path = next_path(issues.sparkSession, root, ISSUE_LOG_PREFIX)

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.operators import codes, dictionary, enrich, layouts, quality, routing
+from facetflow.operators import catalog, codes, dictionary, enrich, layouts, price_lists, quality, routing
 from facetflow.operators.common import written_stage
 from facetflow.sources.tables import Tables
 
@@ -150,3 +150,90 @@ class CatalogRun:
     @cached_property
     def records_per_file(self) -> DataFrame:
         return quality.records_per_file(self.price_files, self.products, self.quarantine)
+
+    def repeated(self) -> CatalogRun:
+        """The same products resolved once more, with this run's new colors in the dictionary."""
+        added = written_stage(dictionary.absent_entries(self.entries, self.dictionary_entries))
+        entries = dictionary.next_snapshot(self.entries, added, 0, dictionary.last_entry_order(self.entries))
+        again = CatalogRun(self.spark, self.tables.base_dir, entries)
+        keyed = self.looked_up.drop("dict_code", "norm_code")
+        again.looked_up = written_stage(
+            codes.lookup_codes_normalized(codes.lookup_codes(keyed, again.simple_lookup), again.normalized_lookup)
+        )
+        return again
+
+
+class PriceListRun(CatalogRun):
+    """A build over price lists: landed ones, and mapped sheets of consolidated workbooks.
+
+    Products carry their list's own name in ``source_file``. A list in which a
+    formula divides by zero is left out, other lists of its workbook stay.
+    """
+
+    @property
+    def raw_rows(self) -> DataFrame:
+        return routing.with_split_sheets(self.tables.raw("sheet_rows"), self.tables.sheet_titles, only_mapped=True)
+
+    @cached_property
+    def failing_lists(self) -> DataFrame:
+        return written_stage(self.all_products.filter("formula_fails").select(*price_lists.LIST_KEY).distinct())
+
+    @cached_property
+    def all_lists(self) -> DataFrame:
+        return price_lists.price_lists(self.price_files, self.tables.raw("sheet_rows"), self.tables.sheet_titles)
+
+    @cached_property
+    def lists(self) -> DataFrame:
+        return written_stage(self.all_lists.join(self.failing_lists, price_lists.LIST_KEY, "left_anti"))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        kept = self.all_products.join(self.failing_lists, price_lists.LIST_KEY, "left_anti")
+        return kept.select(*layouts.PRODUCT_COLUMNS)
+
+    @cached_property
+    def enriched_lists(self) -> DataFrame:
+        """Enriched products with the supplier and kind of their list."""
+        return self.enriched.join(self.lists.select(*price_lists.LIST_KEY, "supplier", "kind"), price_lists.LIST_KEY)
+
+    @cached_property
+    def newest(self) -> DataFrame:
+        return written_stage(price_lists.newest_lists(self.lists))
+
+    @cached_property
+    def current_products(self) -> DataFrame:
+        return self.enriched.join(self.newest.select(*price_lists.LIST_KEY, "supplier"), price_lists.LIST_KEY)
+
+    @cached_property
+    def current_catalog(self) -> DataFrame:
+        """The newest lists' products in catalog order, with their origin."""
+        return catalog.number_catalog_rows(self.current_products).select(
+            "catalog_row",
+            "supplier",
+            "file_id",
+            F.col("source_file").alias("list_file"),
+            "sheet_index",
+            "source_row",
+            *enrich.catalog_columns(),
+        )
+
+    @cached_property
+    def issues(self) -> DataFrame:
+        """Broken rules of current products, and every file or list that the catalog leaves out."""
+        unreadable = self.price_files.filter(F.col("read_error").isNotNull())
+        readable = self.price_files.filter(F.col("read_error").isNull())
+        left_out = [
+            (unreadable, "error", "file_failed", F.col("read_error")),
+            (self.failing_lists, "error", "file_failed", F.lit("division by zero in a formula")),
+            (readable.join(self.all_lists, "file_id", "left_anti"), "warning", "no_parser", F.lit("no layout for this name")),
+            (
+                self.lists.join(self.newest, price_lists.LIST_KEY, "left_anti"),
+                "info",
+                "superseded",
+                F.lit("a newer price list replaces it"),
+            ),
+        ]
+        out = quality.validate_products(self.current_products).select(*quality.ISSUE_COLUMNS)
+        for files, severity, rule, why in left_out:
+            out = out.unionByName(quality.file_issues(files, severity, rule, why))
+        return out

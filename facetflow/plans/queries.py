@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from facetflow.functions.keys import color_keys
 from facetflow.functions.text import clean_text, name_style, normalize_size, sku_style
-from facetflow.operators import audit, catalog, codes, dictionary, enrich, inbox, layouts, quality, reports, routing
+from facetflow.operators import audit, catalog, codes, color_matches, dictionary, enrich, inbox, layouts, price_lists, quality
+from facetflow.operators import reports, routing
 from facetflow.plans import jobs
-from facetflow.plans.pipeline import CatalogRun
+from facetflow.plans.pipeline import CatalogRun, PriceListRun
 from facetflow.plans.workspace import ensure_checkpoint_dir, new_run_dir
 from facetflow.sources.tables import Tables
 
@@ -350,7 +351,9 @@ def write_catalog(spark, landing_dir):
     """Publish the catalog, after the dictionary generation that holds its new codes."""
     out, run = new_run_dir(spark, "catalog"), _run(spark, landing_dir)
     jobs.save_new_colors(run, run.entries, f"{out}/dictionary")
-    catalog.write_catalog(catalog.sort_catalog(run.enriched), f"{out}/catalog")
+    rows = catalog.sort_catalog(run.enriched)
+    catalog.write_catalog(rows, f"{out}/catalog")
+    catalog.write_csv(rows, f"{out}/catalog_csv")
     return catalog.read_catalog(spark, f"{out}/catalog")
 
 
@@ -358,6 +361,67 @@ def build_catalog(spark, landing_dir):
     return jobs.build_catalog(spark, landing_dir, new_run_dir(spark, "build"))
 
 
+# --- price lists over time -----------------------------------------------------------------------
+
+
+def _lists(spark: SparkSession, landing_dir: str) -> PriceListRun:
+    ensure_checkpoint_dir(spark)
+    return PriceListRun(spark, landing_dir)
+
+
+def enrich_price_lists(spark, landing_dir):
+    """Enriched products of every price list, consolidated workbooks' mapped sheets included."""
+    products = _lists(spark, landing_dir).enriched_lists.withColumnRenamed("source_file", "list_file")
+    rest = [c for c in enrich.ENRICHED_COLUMNS if c not in (*ROW_KEY, "source_file", "source_sheet")]
+    return products.select(*ROW_KEY, "list_file", "supplier", "kind", *rest)
+
+
+def publish_current_catalog(spark, landing_dir):
+    """Publishes each supplier's newest price list of each kind as one catalog, also as CSV."""
+    return jobs.publish_current_catalog(spark, landing_dir, new_run_dir(spark, "current"))
+
+
+def price_list_history(spark, landing_dir):
+    """How each SKU's price moved across a supplier's successive price lists of one kind."""
+    run = _lists(spark, landing_dir)
+    return price_lists.price_history(run.enriched, run.lists)
+
+
+def catalog_import_delta(spark, landing_dir):
+    """What the next import must carry: SKUs new, changed or gone since the exports so far."""
+    run = _lists(spark, landing_dir)
+    return price_lists.import_delta(run.current_catalog, audit.merge_catalog_exports(run.tables.catalog_sheet))
+
+
+def review_duplicate_skus(spark, landing_dir):
+    """SKUs on several rows of the current catalog, and the columns in which these rows differ."""
+    return price_lists.duplicate_skus(_lists(spark, landing_dir).current_catalog)
+
+
+def diagnose_skipped_files(spark, landing_dir):
+    """Why a landed file gave no products, and which layout its rows would fit."""
+    run = _lists(spark, landing_dir)
+    return price_lists.skipped_files(run.price_files, run.tables.raw("sheet_rows"), run.all_lists, run.failing_lists, run.products)
+
+
+def unstable_skus(spark, landing_dir):
+    """Products whose code or SKU would change on a repeat run, with the new colors in the dictionary."""
+    run = _run(spark, landing_dir)
+    again = run.repeated().enriched.select(
+        *ROW_KEY, F.col("color_code").alias("next_color_code"), F.col("sku").alias("next_sku")
+    )
+    same = F.col("color_code").eqNullSafe(F.col("next_color_code")) & F.col("sku").eqNullSafe(F.col("next_sku"))
+    return run.enriched.join(again, ROW_KEY).filter(~same).select(
+        *ROW_KEY, "source_file", "color", "color_code", "next_color_code", "sku", "next_sku"
+    )
+
+
+def suggest_color_matches(spark, landing_dir):
+    """Known colors that new ones probably misspell, before they get codes of their own."""
+    run = _run(spark, landing_dir)
+    return color_matches.suggest_color_matches(run.new_keys, run.normalized_lookup)
+
+
 # --- quality ------------------------------------------------------------------------------------
 
 
