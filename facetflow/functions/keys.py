@@ -74,11 +74,6 @@ def _normalized_key_udf(s: pd.Series) -> pd.Series:
     return _map_unique(s, normalized_key_of)
 
 
-@F.pandas_udf(T.StringType())
-def _simple_key_udf(s: pd.Series) -> pd.Series:
-    return _map_unique(s, simple_key_of)
-
-
 @F.pandas_udf(T.StringType())
 def _canonical_display_udf(s: pd.Series) -> pd.Series:
     return _map_unique(s, canonical_display_of)
@@ -94,10 +89,6 @@ def color_keys(c: Column) -> Column:
     return _color_keys_udf(c)
 
 
-def simple_key(c: Column) -> Column:
-    return _simple_key_udf(c)
-
-
 def normalized_key(c: Column) -> Column:
     return _normalized_key_udf(c)
 

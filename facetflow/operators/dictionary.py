@@ -149,11 +149,6 @@ def latest_per_key(entries: DataFrame, by: list[str] | None = None) -> DataFrame
     )
 
 
-def lookup(entries: DataFrame, level: str) -> DataFrame:
-    """key, color_code at one level ('simple' or 'normalized')."""
-    return latest_per_key(entries).filter(F.col("level") == level).select("key", "color_code")
-
-
 def parse_codes(entries: DataFrame) -> DataFrame:
     """Each distinct code with its number, padded display form and variant flag."""
     codes = entries.select("color_code").distinct()

@@ -279,18 +279,15 @@ def extract_sewon(price_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 
 def extract_products(
-    price_files: DataFrame, sheet_rows: DataFrame, failed_files: DataFrame | None = None, keep_fails: bool = False
+    price_files: DataFrame, sheet_rows: DataFrame, keep_fails: bool = False
 ) -> DataFrame:
     """Products of both layouts from one scan of the sheet rows.
 
     Equivalent to the faceted products followed by the sew-on products. Both
     layouts are narrowed separately, then share one fill-down window.
-    ``failed_files`` (file_id) lists files whose rows must not be seen;
     ``keep_fails`` keeps a formula_fails flag (a formula divides by zero).
     """
     rows = routed_rows(price_files, sheet_rows)
-    if failed_files is not None:
-        rows = rows.join(failed_files.select("file_id"), "file_id", "left_anti")
     faceted = _faceted_narrow(rows.filter(F.col("parser_name") == FACETED))
     sewon = _sewon_narrow(rows.filter(F.col("parser_name") == SEWON))
     return _carry_and_finish(faceted.unionByName(sewon), keep_fails)
@@ -338,8 +335,3 @@ def default_layouts() -> list[Layout]:
         return _carry_and_finish(_sewon_narrow(rows))
 
     return [(FACETED, is_faceted_name, faceted), (SEWON, is_sewon_name, sewon)]
-
-
-def union_products(faceted: DataFrame, sewon: DataFrame) -> DataFrame:
-    """Concatenate product tables by column name, keeping every row."""
-    return faceted.unionByName(sewon, allowMissingColumns=True).select(*PRODUCT_COLUMNS)
