@@ -5,10 +5,14 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from builders import cell, color_book, sheet_rows
+from pyspark.sql import functions as F
 
+from builders import cell, color_book, sheet_rows
 from facetflow.functions.keys import normalized_key_of
+from facetflow.functions.text import DECIMAL
+from facetflow.operators.audit import merge_catalog_exports
 from facetflow.operators.color_matches import CYRILLIC, LATIN, suggest_color_matches
+from facetflow.operators.price_lists import REVIEWED, duplicate_skus, import_delta
 from facetflow.plans import jobs, queries
 from facetflow.sources.tables import SCHEMAS
 from facetflow.sources.versioned import committed_versions, latest_path
@@ -135,6 +139,14 @@ def test_import_delta_carries_only_differences(spark, landing):
     }
 
 
+def test_nothing_is_left_to_import_after_an_import(spark, landing):
+    run = queries._lists(spark, landing)
+    columns = ["sku", F.lit("later.xlsx").alias("export_file"), F.col("catalog_row").cast("int").alias("source_row")]
+    imported = run.current_catalog.select(*columns, "name", "category", F.col("price").cast(DECIMAL), "quantity")
+    master = merge_catalog_exports(run.tables.catalog_sheet, imported)
+    assert [(r.sku, r.change) for r in import_delta(run.current_catalog, master).collect()] == [("old", "gone")]
+
+
 def test_skipped_files_are_explained(spark, landing):
     got = queries.diagnose_skipped_files(spark, landing).collect()
     assert {(r.file_id, r.reason, r.error, r.faceted_rows, r.sewon_rows, r.fits) for r in got} == {
@@ -151,8 +163,6 @@ def test_codes_that_change_on_a_repeat_run(spark, landing):
 
 
 def test_repeated_skus_show_what_differs(spark):
-    from facetflow.operators.price_lists import REVIEWED, duplicate_skus
-
     schema = "catalog_row long, supplier string, sku string, price long, quantity decimal(38,18), " + ", ".join(
         f"{c} string" for c in REVIEWED if c not in ("price", "quantity")
     )
