@@ -10,7 +10,6 @@ punctuated, so records stay linked. Without the key none can be turned back.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from datetime import date
 
 import numpy as np
@@ -34,6 +33,16 @@ CANDIDATE = re.compile(
     re.VERBOSE,
 )
 
+#: How a card number is usually written. Beside other numbers only these forms count, as lists of
+#: small numbers or years hold many runs of digits that pass the check by chance.
+WRITTEN_CARD = re.compile(
+    r"""(?!19|20)(?:\d{13,19}
+    |\d{4}([ -])(?:\d{4}\1\d{4}\1(?:\d{4}\1\d{3}|\d{1,4})|\d{6}\1\d{4,5}|\d{4}\1\d{5})
+    |\d{8}[ -]\d{8}|\d{6}[ -]\d{10,13})""",
+    re.VERBOSE,
+)
+WORD = re.compile(r"\w+")
+
 
 def luhn(digits: str) -> bool:
     """Whether the last digit of a card number agrees with the others."""
@@ -126,19 +135,48 @@ class Pseudonyms:
         new = date.fromordinal(FIRST_DAY + self.number("date", place, DAYS))
         return new.strftime("%Y-%m-%d" if "-" in text else "%m/%d/%Y" if "/" in text else "%d.%m.%Y")
 
+    def written_card(self, m: re.Match) -> tuple[int, int, str, str] | None:
+        """The first valid card number in its usual form that begins inside a candidate."""
+        for first in WORD.finditer(m.string, *m.span()):
+            words = WORD.finditer(m.string, first.start(), first.start() + 23)  # 19 digits in five groups
+            for end in reversed([x.end() for x in words]):
+                value = m.string[first.start() : end]
+                if not WORD.match(m.string, end) and WRITTEN_CARD.fullmatch(value) and (out := self.card(value)):
+                    return first.start(), end, "card", out
+        return None
+
+    def read(self, m: re.Match, whole: bool) -> tuple[int, int, str, str] | None:
+        """Start, end, kind and pseudonym of the value in a candidate, which may hold words before or after it.
+
+        Without `whole`, a card number counts only in its usual form.
+        """
+        kind = m.lastgroup
+        if kind == "card" and (found := self.written_card(m)):
+            return found
+        if (kind != "card" or whole) and (out := getattr(self, kind)(m[0])) is not None:
+            return *m.span(), kind, out
+        if kind in ("account", "card"):
+            for end in reversed([x.end() for x in WORD.finditer(m.string, *m.span())][:-1]):
+                part = CANDIDATE.fullmatch(m.string, m.start(), end)
+                if part and part.lastgroup in ("account", "phone") and (out := getattr(self, part.lastgroup)(part[0])) is not None:
+                    return *part.span(), part.lastgroup, out
+        return None
+
     def replace(self, text: str) -> tuple[str, list[str]]:
         """The text with pseudonyms, and the kind of each value replaced."""
         kinds: list[str] = []
-
-        def new(m: re.Match) -> str:
-            kind, value = m.lastgroup, m[0]
-            make: Callable[[str], str | None] = getattr(self, kind)
-            if (out := make(value)) is None:
-                return value
-            kinds.append(kind)
-            return out
-
-        return CANDIDATE.sub(new, text), kinds
+        parts: list[str] = []
+        at = done = refused = 0
+        while m := CANDIDATE.search(text, at):
+            if found := self.read(m, m.start() >= refused):
+                start, at, kind, new = found
+                parts += [text[done:start], new]
+                kinds.append(kind)
+                done = at
+            else:  # a value may begin at the next word
+                refused = m.end() if m.start() >= refused else refused
+                at = WORD.search(text, m.start()).end()
+        return "".join([*parts, text[done:]]), kinds
 
 
 def laid_out(characters: str, like: str) -> str:

@@ -265,6 +265,34 @@ def test_pseudonyms_keep_format_and_links(spark, none):
     assert pseudonyms.pseudonymize(none, "k").count() == 0
 
 
+@pytest.mark.parametrize(
+    ("text", "value", "kind"),
+    [
+        ("4111 1111 1111 1111 12/25", "4111 1111 1111 1111", "card"),
+        ("4111-1111-1111-1111 123", "4111-1111-1111-1111", "card"),
+        ("No 12 4111111111111111 7", "4111111111111111", "card"),
+        ("1235 4111 1111 1111 1111 12", "4111 1111 1111 1111", "card"),
+        ("3782 822463 10005 12/25", "3782 822463 10005", "card"),
+        ("DE89370400440532013000 BIC COBADEFFXXX", "DE89370400440532013000", "account"),
+        ("DE89 3704 0044 0532 0130 00 EUR 250", "DE89 3704 0044 0532 0130 00", "account"),
+        ("NR12 DE89 3704 0044 0532 0130 00 EUR", "DE89 3704 0044 0532 0130 00", "account"),
+        ("212-555-0142 1234", "212-555-0142", "phone"),
+    ],
+)
+def test_values_beside_other_words_are_replaced(text, value, kind):
+    names = pseudonyms.Pseudonyms("secret")
+    alone = names.replace(value)
+    assert alone[0] != value
+    assert names.replace(text) == (text.replace(value, alone[0]), [kind]) == (text.replace(value, alone[0]), alone[1])
+
+
+def test_lists_of_numbers_are_not_searched_for_cards():
+    names = pseudonyms.Pseudonyms("secret")
+    for numbers in (range(2, 60), range(1950, 2020)):
+        text = " ".join(map(str, numbers))
+        assert not any(names.written_card(m) for m in pseudonyms.CANDIDATE.finditer(text))
+
+
 def test_language_of_held_out_texts(spark, docs, none):
     draw = np.random.default_rng(8)
     made = {"aa": ["lomi", "kela", "sutu", "mirano", "pelo"], "bb": ["grxt", "wrbk", "stzch", "kraxt", "hrwt"]}
