@@ -42,6 +42,7 @@ WRITTEN_CARD = re.compile(
     re.VERBOSE,
 )
 WORD = re.compile(r"\w+")
+SLASHED = re.compile(r"(?<![\w.])\d{1,2}/\d{1,2}/\d{4}(?![\w]|\.\d)")
 
 
 def luhn(digits: str) -> bool:
@@ -55,11 +56,28 @@ def bank_check(account: str) -> int:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
 
 
+def place_of(text: str, order: str) -> int | None:
+    """The number of a date written in this order; None if it is no real date or too far off."""
+    parts = dict(zip(re.findall("[Ymd]", order), map(int, re.split(r"\D", text)), strict=True))
+    try:
+        place = date(parts["Y"], parts["m"], parts["d"]).toordinal() - FIRST_DAY
+    except ValueError:
+        return None
+    return place if 0 <= place < DAYS else None
+
+
+def has_day_first(text: str) -> bool:
+    """Whether some dates with slashes can only have the day first, and none only the month."""
+    found = [(place_of(x, "%d/%m/%Y") is None, place_of(x, "%m/%d/%Y") is None) for x in SLASHED.findall(text)]
+    return (False, True) in found and (True, False) not in found
+
+
 class Pseudonyms:
     """Pseudonyms under one key."""
 
     def __init__(self, key: str):
         self.key = key
+        self.day_first = False  # in the text at hand
 
     def number(self, kind: str, value: int, n: int) -> int:
         return int(permute(np.array([value], np.uint64), n, round_keys(f"{self.key}/{kind}"))[0])
@@ -124,16 +142,16 @@ class Pseudonyms:
         return f"{place + 1 + (place >= 665):03}-{rest // 9999 + 1:02}-{rest % 9999 + 1:04}"
 
     def date(self, text: str) -> str | None:
-        parts = re.split(r"\D", text)
-        year, month, day = parts if len(parts[0]) == 4 else (parts[2], *parts[:2]) if "/" in text else parts[::-1]
-        try:
-            place = date(int(year), int(month), int(day)).toordinal() - FIRST_DAY
-        except ValueError:
-            return None
-        if not 0 <= place < DAYS:
+        """Dates with slashes have the month first, unless that is no real date or the text has others with the day first."""
+        if "/" not in text:
+            return self.day(text, "%Y-%m-%d" if "-" in text else "%d.%m.%Y")
+        orders = ["%m/%d/%Y", "%d/%m/%Y"]
+        return next((out for order in (orders[::-1] if self.day_first else orders) if (out := self.day(text, order))), None)
+
+    def day(self, text: str, order: str) -> str | None:
+        if (place := place_of(text, order)) is None:
             return None
-        new = date.fromordinal(FIRST_DAY + self.number("date", place, DAYS))
-        return new.strftime("%Y-%m-%d" if "-" in text else "%m/%d/%Y" if "/" in text else "%d.%m.%Y")
+        return date.fromordinal(FIRST_DAY + self.number("date", place, DAYS)).strftime(order)
 
     def written_card(self, m: re.Match) -> tuple[int, int, str, str] | None:
         """The first valid card number in its usual form that begins inside a candidate."""
@@ -167,6 +185,7 @@ class Pseudonyms:
         kinds: list[str] = []
         parts: list[str] = []
         at = done = refused = 0
+        self.day_first = "/" in text and has_day_first(text)
         while m := CANDIDATE.search(text, at):
             if found := self.read(m, m.start() >= refused):
                 start, at, kind, new = found

@@ -286,6 +286,18 @@ def test_values_beside_other_words_are_replaced(text, value, kind):
     assert names.replace(text) == (text.replace(value, alone[0]), [kind]) == (text.replace(value, alone[0]), alone[1])
 
 
+def test_dates_with_slashes_are_read_in_either_order():
+    def days(text, order):
+        new, kinds = pseudonyms.Pseudonyms("secret").replace(text)
+        assert set(kinds) == {"date"}
+        return [pseudonyms.place_of(x, order) for x in new.split()]
+
+    assert days("25/12/2020 05/03/2020", "%d/%m/%Y") == days("2020-12-25 2020-03-05", "%Y-%m-%d")
+    assert days("12/25/2020 03/05/2020", "%m/%d/%Y") == days("2020-12-25 2020-03-05", "%Y-%m-%d")
+    assert days("03/05/2020", "%m/%d/%Y") == days("05.03.2020", "%d.%m.%Y")
+    assert pseudonyms.Pseudonyms("secret").replace("30/02/2020 13/13/2020") == ("30/02/2020 13/13/2020", [])
+
+
 def test_lists_of_numbers_are_not_searched_for_cards():
     names = pseudonyms.Pseudonyms("secret")
     for numbers in (range(2, 60), range(1950, 2020)):
