@@ -7,7 +7,7 @@ from html import unescape
 from typing import NamedTuple
 
 #: Their content is never text of the page.
-HIDDEN = "script|style|noscript|template|svg|head|iframe|object|canvas"
+HIDDEN = "script|style|noscript|template|svg|iframe|object|canvas"
 #: These stand inside a block and don't end it.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -17,8 +17,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: An open one of these ends where the next of its kind begins.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 
+#: A head ends at its end tag, which may be left out, or before the first text or element that can't stand in one.
+HEAD = r"""<head\b[^>]*>
+    (?:\s+
+    |<!--.*?-->
+    |<(?P<inner>title|script|style|noscript|template)\b[^>]*>.*?(?:</(?P=inner)\s*>|(?=</head\s*>))
+    |</?(?:title|meta|link|base|basefont|bgsound|noscript|template)\b[^>]*>
+    )*+(?:</head\s*>)?"""
+
 MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
+    |{HEAD}
+    |<svg\b[^>]*/>
     |<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)
     |<(?P<end>/?)(?P<name>[A-Za-z][A-Za-z0-9:-]*)(?P<attributes>(?:[^<>"']|"[^"]*"|'[^']*')*)>
     |<[!?/][^>]*>""",

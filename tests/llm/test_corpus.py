@@ -238,6 +238,22 @@ PAGE = """<html><head><title>no</title><script>var a="<p>no</p>";</script></head
 told in {1} words.<br>Second line.<p>The end of {1}.</article><footer>All rights reserved.</footer>"""
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<head><title>no</title><script>var a='<p>no</p>';</script><body>",
+        "<head><meta charset=utf-8><!-- <p>no</p> --><link rel=x href=y>",
+        "<head><title>no</title></head><body><svg width='1'/>",
+        "<head><style>p {}</style></head><svg><text>no</text></svg>",
+        "<head><title>no</title><script>no</head><body>",
+    ],
+)
+def test_text_after_an_open_head_or_empty_drawing_is_kept(start):
+    found = blocks(f"<html>{start}<article><p>One.<p>Two.</article>")
+    assert [b.text for b in found] == ["One.", "Two."]
+    assert not {"head", "svg"} & {x for b in found for x in b.path}
+
+
 def test_main_text_on_unseen_pages(spark):
     found = blocks(PAGE.format("nav", "fish"))
     assert [b.text for b in found][3:6] == ["About fish", "A bold claim & more, told in fish words. Second line.", "The end of fish."]
