@@ -156,10 +156,15 @@ def templates() -> Templates:
 
 
 def _scan(batch_texts: Texts) -> list[dict]:
-    """For each text: places of phrases as (start, template), and words covered of each notice."""
+    """For each text: places of phrases as (start, template), and chains of runs for each template.
+
+    The chains map the words of the template that one has passed to the most
+    words that such a chain covers. A run goes on from the best chain, so a
+    fragment quoted earlier doesn't stand in the way of the whole notice.
+    """
     known = templates()
     ids, bounds, runs = known.runs(batch_texts)
-    found: list[dict] = [{"n_words": int(n), "places": [], "covered": {}} for n in np.diff(bounds)]
+    found: list[dict] = [{"n_words": int(n), "places": [], "chains": {}} for n in np.diff(bounds)]
     for first, last in runs:
         doc = int(np.searchsorted(bounds, first, side="right")) - 1
         out, matches = found[doc], known.automaton.statistics(ids[first:last].tolist())
@@ -171,9 +176,9 @@ def _scan(batch_texts: Texts) -> list[dict]:
                     out["places"].append((first + i + 1 - n - int(bounds[doc]), k))
             if length >= LONG_RUN and (i + 1 == len(matches) or matches[i + 1][1] != length + 1):
                 for k, end in known.automaton.ends[state].items():
-                    done, total = out["covered"].get(k, (0, 0))  # template words passed, and covered so far
-                    if end > done:
-                        out["covered"][k] = end, total + end - max(done, end - length)
+                    chains = out["chains"].setdefault(k, {0: 0})
+                    most = max(total + min(length, end - done) for done, total in chains.items() if done < end)
+                    chains[end] = max(most, chains.get(end, 0))
     return found
 
 
@@ -191,7 +196,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None =
         known, rows = templates(), []
         for x in _scan(Texts.of(batch.column(text)).lower()):
             starts = [at for at, _ in x["places"]]
-            shares = {known.labels[k]: total / len(known.words[k]) for k, (_, total) in x["covered"].items() if k >= len(PHRASES)}
+            shares = {known.labels[k]: max(chains.values()) / len(known.words[k]) for k, chains in x["chains"].items() if k >= len(PHRASES)}
             base = {known.labels[k] for _, k in x["places"]}
             named = base | {name for name, share in shares.items() if share >= COVERED}
             score = 1.0 if base else max(shares.values(), default=0.0)

@@ -130,6 +130,15 @@ def test_licenses(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_notice_after_a_fragment_of_itself_is_found(spark):
+    notice = licenses.NOTICES["mit-text"].split()
+    end, start = " ".join(notice[-8:]), " ".join(notice[:30])
+    rows = [(1, f"{end} x {' '.join(notice)}"), (2, f"{end} x {start} y {' '.join(notice[30:])}"), (3, f"{end} x {end}")]
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(got[k]["labels"], got[k]["score"]) for k in (1, 2)] == [("mit-text", 1.0)] * 2
+    assert (got[3]["labels"], round(got[3]["score"] * len(notice))) == ("", 8)
+
+
 def repeated(raw: list[bytes], length: int) -> list[tuple[int, str]]:
     seen = Counter(x[i : i + length] for x in raw for i in range(len(x) - length + 1))
     out = []
