@@ -32,9 +32,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold ten words in a row of the benchmark, or a whole shorter item."""
+    """Drops documents that hold ten words in a row of the benchmark, or a whole item of eight or nine.
+
+    Shorter items, such as a name or "yes", stand in many texts by chance. They
+    count only in documents of which one such item makes up half or more.
+    """
     phrases = Phrases.of(spark.read.parquet(f"{folder}/benchmark.parquet"), "item_id", "text")
-    return match_benchmark(docs, phrases).filter("n_hit = 0").select(docs.columns)
+    return match_benchmark(docs, phrases).filter("longest = 0 or longest < 8 and 2 * longest < n_words").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -113,7 +113,8 @@ class Shard:
 def match_benchmark(docs: DataFrame, phrases: Phrases, text: str = "text", keep: list[str] | None = None, within: int = 15) -> DataFrame:
     """`docs` with what each whole text shares with the benchmark.
 
-    Adds `n_words`, `n_hit` (words inside any exact match), `items` (sorted
+    Adds `n_words`, `n_hit` (words inside any exact match), `longest` (words of
+    the longest phrase matched exactly, 0 without any), `items` (sorted
     names of the items matched) and `n_near` (places where all words of a
     phrase stand close together, exact matches included). A null text has no
     words and matches nothing; so does every text if the benchmark is empty.
@@ -132,14 +133,17 @@ def match_benchmark(docs: DataFrame, phrases: Phrases, text: str = "text", keep:
         doc = np.searchsorted(bounds, begin, side="right") - 1
         for d, p in np.unique(np.stack([doc, which]), axis=1).T.tolist():
             items[d].update(phrases.item[np.searchsorted(phrases.phrase, p) : np.searchsorted(phrases.phrase, p, side="right")].tolist())
+        longest = np.zeros(len(texts), np.int64)
+        np.maximum.at(longest, doc, phrases.lengths[which])
         return [
             pa.array(np.diff(bounds)),
             pa.array(hit[bounds[1:]] - hit[bounds[:-1]]),
+            pa.array(longest),
             pa.array([[phrases.names[i] for i in sorted(x)] for x in items], pa.list_(pa.string())),
             pa.array(np.diff(np.searchsorted(near, bounds))),
         ]
 
-    return add_columns(docs, text, "n_words long, n_hit long, items array<string>, n_near long", search, keep)
+    return add_columns(docs, text, "n_words long, n_hit long, longest long, items array<string>, n_near long", search, keep)
 
 
 def flag_contaminated(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from facetflow.llm import decontamination, fingerprints, language, licenses, maintext, mixing, nearcopies, pseudonyms, repeats, sequences
 from facetflow.llm.bytetext import PRINTED, WORDLIKE, Texts
 from facetflow.llm.commonprefixes import starts_again
@@ -223,6 +224,15 @@ def test_benchmark_matches(spark, docs, none):
     assert decontamination.match_benchmark(docs, decontamination.Phrases.of(items.limit(0), "item_id", "text")).filter("n_hit > 0").count() == 0
 
 
+def test_short_benchmark_items_drop_only_their_own_copies(tmp_path, spark):
+    long = "which of these rivers is the longest one in the north of the country"
+    items = [(1, "New York"), (2, "yes"), (3, long), (4, "name the two largest moons of planet Mars")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["She said yes and moved to New York.", f"Quiz: {long}?", "new york!", "Please name the two largest moons of planet Mars, and then some more about each of them", "none", None]
+    kept = corpus_pipeline.keep_uncontaminated(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 4, 5]
+
+
 def test_sequences_hold_every_document_once(tmp_path, spark, docs, none):
     ranks = tmp_path / "ranks"  # a vocabulary of single bytes
     ranks.write_text("\n".join(f"{b64encode(bytes([k])).decode()} {k}" for k in range(256)))
