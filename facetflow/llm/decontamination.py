@@ -35,22 +35,25 @@ class Phrases:
 
     @classmethod
     def of(cls, items: DataFrame, name: str, text: str, size: int = 10, limit: int = 256 << 20) -> Phrases:
-        """Read a benchmark of at most `limit` bytes of text; items without words hold no phrase."""
-        items = items.select(F.col(name).cast("string"), text).filter(f"`{name}` is not null and `{text}` is not null")
+        """Read a benchmark of at most `limit` bytes of text; items without words hold no phrase.
+
+        The texts of items without a name are searched too, but add no name to what they match.
+        """
+        items = items.select(F.col(name).cast("string"), text).filter(f"`{text}` is not null")
         total = items.agg(F.sum(F.octet_length(text))).head()[0] or 0
         if total > limit:
             raise ValueError(f"the benchmark has {total} bytes of text; split it into parts of at most {limit}")
         rows = items.distinct().collect()
-        names = sorted({r[0] for r in rows})
+        names = sorted({r[0] for r in rows if r[0] is not None})
         place = {x: i for i, x in enumerate(names)}
         texts = Texts.of(pa.array([r[1] for r in rows], pa.string())).lower()
         starts, ends, bounds = texts.words(WORDLIKE)
         hashes = texts.hashes(starts, ends)
         found: dict[bytes, set[int]] = {}
         for r, a, b in zip(rows, bounds[:-1], bounds[1:], strict=True):
-            item = place[r[0]]
+            item = {place[r[0]]} if r[0] is not None else set()
             for at in range(a, max(b - size, a) + 1 if b > a else a):
-                found.setdefault(hashes[at : min(at + size, b)].tobytes(), set()).add(item)
+                found.setdefault(hashes[at : min(at + size, b)].tobytes(), set()).update(item)
         words, lengths = np.zeros((len(found), size), np.uint64), np.zeros(len(found), np.int64)
         for k, raw in enumerate(found):
             lengths[k] = len(raw) // 8
@@ -115,7 +118,7 @@ def match_benchmark(docs: DataFrame, phrases: Phrases, text: str = "text", keep:
 
     Adds `n_words`, `n_hit` (words inside any exact match), `longest` (words of
     the longest phrase matched exactly, 0 without any), `items` (sorted
-    names of the items matched) and `n_near` (places where all words of a
+    names of the items matched, those without a name left out) and `n_near` (places where all words of a
     phrase stand close together, exact matches included). A null text has no
     words and matches nothing; so does every text if the benchmark is empty.
     """

@@ -233,6 +233,13 @@ def test_short_benchmark_items_drop_only_their_own_copies(tmp_path, spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 4, 5]
 
 
+def test_benchmark_items_without_a_name_are_matched(spark, docs):
+    for names in ([None], [None, 1]):
+        items = spark.createDataFrame([(x, "the SAME text") for x in names], "item_id long, text string")
+        got = decontamination.match_benchmark(docs, decontamination.Phrases.of(items, "item_id", "text")).filter("doc_id = 7").head()
+        assert (got["n_hit"], got["items"]) == (3, ["1"] if 1 in names else [])
+
+
 def test_sequences_hold_every_document_once(tmp_path, spark, docs, none):
     ranks = tmp_path / "ranks"  # a vocabulary of single bytes
     ranks.write_text("\n".join(f"{b64encode(bytes([k])).decode()} {k}" for k in range(256)))
