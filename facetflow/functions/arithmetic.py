@@ -1,9 +1,10 @@
 """Evaluation of same-row arithmetic formulas in sew-on price lists.
 
 Those sheets use ``+ - * /``, unary signs, parentheses and ``ROUND(x[, n])``
-over cells of the same row. Spark cannot evaluate an expression stored in a
-column, so this dialect is evaluated in Python. Only rows that actually hold a
-formula are sent here (others pass NULL).
+over cells of the same row. Nearly all formulas have two operands, such as
+``=F5-G5``: these are evaluated with built-in Spark functions
+(`two_operand_value`). Spark cannot evaluate any other expression stored in a
+column, so rows that hold one are sent to Python (others pass NULL).
 
 A formula is first read completely into steps for a stack machine; one that
 doesn't follow the grammar has no steps and is NULL, whatever it would divide by.
@@ -22,15 +23,18 @@ from __future__ import annotations
 import operator
 import re
 import sys
+from contextlib import suppress
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Context, Decimal, InvalidOperation, Overflow, localcontext
 from functools import lru_cache
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from facetflow.functions.text import DECIMAL, column_index, is_formula
+
 # Ship this module's code with the UDFs, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -123,11 +127,31 @@ class Row:
 
     def __init__(self, kinds: list, texts: list):
         self.kinds, self.texts = kinds, texts
+        #: Results so far. They depend on the columns followed only where these can be met again.
+        self.known: dict[tuple[int, frozenset[int]], Decimal | DividedByZero | None] = {}
+        self.reach: dict[int, frozenset[int]] = {}
 
     def holds_formula(self, column: int) -> bool:
         text = self.texts[column] if column < len(self.texts) else None
         return text is not None and (self.kinds[column] == "formula" or text.startswith("="))
 
+    def followed(self, column: int) -> set[int]:
+        """The columns that the column's formula refers to; none if it has no formula."""
+        program = steps(self.texts[column].removeprefix("=")) if self.holds_formula(column) else None
+        return {value for kind, value in program or () if kind == "column"}
+
+    def reachable(self, column: int) -> frozenset[int]:
+        """All columns that a formula leads to, directly or through others."""
+        if column not in self.reach:
+            seen: set[int] = set()
+            ahead = self.followed(column)
+            while ahead:
+                one = ahead.pop()
+                seen.add(one)
+                ahead |= self.followed(one) - seen
+            self.reach[column] = frozenset(seen)
+        return self.reach[column]
+
     def read(self, column: int, path: tuple[int, ...]) -> Decimal:
         """What a reference to the column stands for; `path` are the columns followed so far."""
         if self.holds_formula(column):
@@ -138,7 +162,26 @@ class Row:
         return Decimal(0)
 
     def result(self, column: int, path: tuple[int, ...] = ()) -> Decimal | None:
-        """The value of the column's formula; raises DividedByZero if it fails."""
+        """The value of the column's formula; raises DividedByZero if it fails. Each is evaluated once."""
+        key = column, self.reachable(column).intersection(path)
+        if key not in self.known:
+            try:
+                self.known[key] = self.evaluate(column, path)
+            except DividedByZero as failed:
+                self.known[key] = failed
+        value = self.known[key]
+        if isinstance(value, DividedByZero):
+            raise value
+        return value
+
+    def settle(self, column: int) -> None:
+        """Evaluate what a formula leads to before the formula itself, so that long chains need no deep recursion."""
+        for one in sorted(self.reachable(column), key=lambda c: len(self.reachable(c))):
+            if self.holds_formula(one) and one not in self.reachable(one):
+                with suppress(DividedByZero):
+                    self.result(one)
+
+    def evaluate(self, column: int, path: tuple[int, ...]) -> Decimal | None:
         program = steps(self.texts[column].removeprefix("="))
         if program is None or any(kind == "column" and value in path for kind, value in program):
             return None
@@ -186,6 +229,7 @@ def evaluate_row(kinds: list, texts: list, positions: list[int]) -> tuple[list,
     for position in positions:
         value = failed = None
         if row.holds_formula(position):
+            row.settle(position)
             try:
                 value, failed = row.result(position), False
             except DividedByZero:
@@ -229,3 +273,52 @@ def arithmetic_formula_values(kinds: Column, texts: Column, positions: list[int]
         return pd.DataFrame({"values": out_values, "fails": out_fails})
 
     return _evaluate(kinds, texts)
+
+
+_OPERAND = r"([A-Za-z]+[0-9]+|[0-9]{1,9}(?:\.[0-9]{1,5})?)"
+TWO_OPERANDS = rf"^={_OPERAND}\s*([-+*])\s*{_OPERAND}\s*$"
+# Numbers of up to 14 digits: sums and products of two are exact, here as with 28 digits.
+SHORT_NUMBER = r"^[+-]?[0-9]{1,9}(\.[0-9]{1,5})?$"
+
+
+def two_operand_value(cells: Column, position: int) -> Column:
+    """The value of a formula that adds, subtracts or multiplies two cells or numbers.
+
+    NULL where the cell holds anything else, or refers to a formula or to a number
+    that needs more digits; such rows are for `evaluate_row`.
+    """
+    text = F.get(cells, position).getField("text")
+
+    def operand(group: int) -> Column:
+        token = F.regexp_extract(text, TWO_OPERANDS, group)
+        cell = F.get(cells, column_index(F.regexp_extract(token, r"^([A-Za-z]+)", 1)))
+        stated = F.when(token.rlike("^[0-9]"), token).otherwise(cell.getField("text"))
+        nothing = ~token.rlike("^[0-9]") & (stated.isNull() | ~cell.getField("kind").isin("number", "text", "formula") & ~stated.startswith("="))
+        return F.when(nothing, 0).when(stated.rlike(SHORT_NUMBER), stated.try_cast("decimal(14,5)")).cast("decimal(14,5)")
+
+    left, right, sign = operand(1), operand(3), F.regexp_extract(text, TWO_OPERANDS, 2)
+    total = F.when(sign == "+", left + right).when(sign == "-", left - right).when(sign == "*", left * right)
+    return F.when(text.rlike(TWO_OPERANDS), total).cast(DECIMAL)
+
+
+def with_arithmetic_values(rows: DataFrame, positions: list[int]) -> DataFrame:
+    """Adds formula_values and formula_fails, aligned to ``positions``; NULL where there is no formula."""
+    cells = F.col("cells")
+    rows = rows.withColumn("_short", F.array(*[F.when(is_formula(F.get(cells, p)), two_operand_value(cells, p)) for p in positions]))
+    other = F.lit(False)
+    for k, p in enumerate(positions):
+        other = other | F.coalesce(is_formula(F.get(cells, p)), F.lit(False)) & F.get("_short", F.lit(k)).isNull()
+    kinds, texts = F.transform(cells, lambda c: c.getField("kind")), F.transform(cells, lambda c: c.getField("text"))
+    rows = rows.withColumn("_long", arithmetic_formula_values(F.when(other, kinds), F.when(other, texts), positions))
+
+    def value(k: int) -> Column:
+        return F.coalesce(F.get("_short", F.lit(k)), F.get("_long.values", F.lit(k)).try_cast(DECIMAL))
+
+    def fails(k: int, p: int) -> Column:
+        return F.when(is_formula(F.get(cells, p)), F.coalesce(F.get("_long.fails", F.lit(k)), F.lit(False)))
+
+    results = {
+        "formula_values": F.array(*[value(k) for k in range(len(positions))]),
+        "formula_fails": F.array(*[fails(k, p) for k, p in enumerate(positions)]),
+    }
+    return rows.withColumns(results).drop("_short", "_long")

@@ -157,14 +157,6 @@ def dependency_depths(cells: Column) -> Column:
     return F.aggregate(rounds, init, round_, lambda acc: acc.getField("d"))
 
 
-def cell_kinds(cells: Column) -> Column:
-    return F.transform(cells, lambda c: c.getField("kind"))
-
-
-def cell_texts(cells: Column) -> Column:
-    return F.transform(cells, lambda c: c.getField("text"))
-
-
 def has_formula_at(cells: Column, positions: list[int]) -> Column:
     tests = [F.coalesce(is_formula(F.get(cells, p)), F.lit(False)) for p in positions]
     out = tests[0]

@@ -52,8 +52,14 @@ def lookup_codes_normalized(keyed: DataFrame, normalized_lookup: DataFrame) -> D
 
 
 def with_lookups(products: DataFrame, simple_lookup: DataFrame, normalized_lookup: DataFrame) -> DataFrame:
-    """Products with both keys, dict_code and norm_code."""
-    return lookup_codes_normalized(lookup_codes(with_color_keys(products), simple_lookup), normalized_lookup)
+    """Products with both keys, dict_code and norm_code.
+
+    Keys and codes are found once for each different spelling of a color, then
+    joined to the products.
+    """
+    spellings = written_stage(with_color_keys(products.select("color").filter("color is not null").distinct()))
+    known = lookup_codes_normalized(lookup_codes(spellings, simple_lookup), normalized_lookup)
+    return products.join(known, "color", "left").select(*products.columns, *[c for c in known.columns if c != "color"])
 
 
 def needs_new_code(looked_up: DataFrame) -> Column:
@@ -104,9 +110,9 @@ def find_new_keys(looked_up: DataFrame) -> DataFrame:
     )
 
 
-def _variant_parts(new_keys: DataFrame) -> DataFrame:
-    is_variant = F.lower(F.col("color")).endswith(VARIANT_SUFFIX)
-    base = F.expr(f"substring(color, 1, char_length(color) - {len(VARIANT_SUFFIX)})")
+def _variant_parts(new_keys: DataFrame, suffix: str) -> DataFrame:
+    is_variant = F.lower(F.col("color")).endswith(suffix)
+    base = F.expr(f"substring(color, 1, char_length(color) - {len(suffix)})")
     return new_keys.select(
         "*",
         is_variant.alias("is_variant"),
@@ -114,23 +120,26 @@ def _variant_parts(new_keys: DataFrame) -> DataFrame:
     )
 
 
-def _high_number(normalized_lookup: DataFrame) -> int:
-    """The greatest of FIRST_FREE_CODE and the dictionary's code numbers (one scalar)."""
+def _high_number(normalized_lookup: DataFrame, above: int) -> int:
+    """The greatest of ``above`` and the dictionary's code numbers (one scalar)."""
     top = normalized_lookup.agg(F.max(code_number(F.col("color_code"))).alias("high")).first()["high"]
-    return max(FIRST_FREE_CODE, top or 0)
+    return max(above, top or 0)
 
 
 def _inherited(code: Column) -> Column:
     return F.concat(code_number(code).cast("string"), F.lit("+"))
 
 
-def allocate_codes(new_keys: DataFrame, normalized_lookup: DataFrame) -> DataFrame:
+def allocate_codes(new_keys: DataFrame, normalized_lookup: DataFrame, above: int = FIRST_FREE_CODE, suffix: str = VARIANT_SUFFIX) -> DataFrame:
     """Codes for new keys: fresh numbers above the highest, or a base's number plus '+'.
 
+    Fresh numbers are greater than ``above`` too. Colors that end with ``suffix``
+    (lower case) are variants.
+
     Returns normalized_key, first_rank, color_code, inherited, base_key and
     source ('dictionary', 'earlier' or 'none' for variants; NULL otherwise).
     """
-    parts = _variant_parts(new_keys)
+    parts = _variant_parts(new_keys, suffix)
     dict_side = normalized_lookup.select(F.col("key").alias("base_key"), F.col("color_code").alias("base_dict_code"))
     earlier = parts.select(F.col("normalized_key").alias("base_key"), F.col("first_rank").alias("base_rank"))
     classified = (
@@ -147,7 +156,7 @@ def allocate_codes(new_keys: DataFrame, normalized_lookup: DataFrame) -> DataFra
     )
     classified = written_stage(classified)
     fresh = classified.filter(F.col("source").isNull() | (F.col("source") == "none"))
-    high = _high_number(normalized_lookup)
+    high = _high_number(normalized_lookup, above)
     fresh = global_row_number(fresh, [F.col("first_rank")], "_fresh_rank")
     fresh_codes = fresh.select(
         "normalized_key",
@@ -193,9 +202,25 @@ def inherit_variant_codes(allocations: DataFrame) -> DataFrame:
     )
 
 
-def resolve_codes(looked_up: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Adds resolved color_code (replacing the own code) and code_source."""
-    alloc = allocations.select("normalized_key", F.col("color_code").alias("alloc_code"))
+def drafted_codes(looked_up: DataFrame) -> DataFrame:
+    """Adds color_code and code_source from the dictionary (simple key) or the row itself; other colors have no code."""
+    code = F.when(F.col("simple_key").isNull(), F.col("color_code")).otherwise(F.coalesce("dict_code", clean_text("color_code")))
+    own = clean_text(F.col("color_code")).isNotNull()
+    source = F.when(F.col("dict_code").isNotNull(), "dictionary").when(F.col("simple_key").isNotNull() & own, "own")
+    return looked_up.withColumns({"code_source": source, "color_code": code})
+
+
+def resolve_codes(looked_up: DataFrame, allocations: DataFrame | None, pad_variants: bool = False) -> DataFrame:
+    """Adds resolved color_code (replacing the own code) and code_source.
+
+    Without ``allocations`` no new codes are given. With ``pad_variants`` an
+    allocated code has the form under which the dictionary stores it ('008+',
+    not '8+'), so a later run gives the same one.
+    """
+    if allocations is None:
+        allocations = looked_up.sparkSession.createDataFrame([], "normalized_key string, color_code string")
+    shown = code_display(F.col("color_code")) if pad_variants else F.col("color_code")
+    alloc = allocations.select("normalized_key", shown.alias("alloc_code"))
     has_color = F.col("simple_key").isNotNull()
     own = clean_text(F.col("color_code")).isNotNull()
     with_alloc = looked_up.join(alloc, "normalized_key", "left")

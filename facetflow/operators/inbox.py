@@ -11,6 +11,7 @@ from facetflow.operators.common import global_row_number
 from facetflow.operators.quality import positions_per_file
 from facetflow.operators.routing import parser_for
 
+ROW_KEY = ["file_id", "sheet_index", "source_row"]
 # A file is late when it lands more than this many hours after modification.
 LATE_AFTER_HOURS = 48
 
@@ -44,7 +45,10 @@ def ingest_price_files(price_files: DataFrame, sheet_rows: DataFrame) -> DataFra
 
 
 def drop_blank_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Which rows survive ingestion (any cell) and the audit (any non-blank value)."""
+    """Which rows survive ingestion (any cell) and the audit (any non-blank value).
+
+    Re-delivered copies count once; they are removed after the cells are.
+    """
     non_null = F.exists(F.col("cells"), lambda c: c.isNotNull())
     valued = F.exists(
         F.col("cells"),
@@ -56,7 +60,7 @@ def drop_blank_rows(sheet_rows: DataFrame) -> DataFrame:
         "source_row",
         F.coalesce(non_null, F.lit(False)).alias("kept_ingest"),
         F.coalesce(valued, F.lit(False)).alias("kept_audit"),
-    )
+    ).dropDuplicates(ROW_KEY)
 
 
 def cleaned_cells(sheet_rows: DataFrame) -> DataFrame:
@@ -82,21 +86,27 @@ def price_cell_values(sheet_rows: DataFrame, position: int = 3, first_row: int =
 def profile_cell_kinds(sheet_rows: DataFrame) -> DataFrame:
     """Per file and column position: counts of numbers, formulas, text, empty and other cells.
 
-    Cells are counted with one explode and a partial aggregate per
-    (file, position); empties past a shorter row's end are derived from the
-    file's row count, so short rows are never padded out.
+    Each row becomes a short string with one letter for each cell's kind. Copies of
+    re-delivered rows are removed from these strings, and equal ones are counted
+    together, before single cells are looked at. Empties past a shorter row's
+    end are derived from the file's row count, so short rows are never padded out.
     """
-    per_file = sheet_rows.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max(F.size("cells")).alias("width")
-    )
-    kind = F.col("cell.kind")
-    cells = sheet_rows.select("file_id", F.posexplode("cells").alias("position", "cell")).groupBy(
-        "file_id", "position"
-    ).agg(
-        F.count_if(kind.isin("number", "bool")).alias("n_number"),
-        F.count_if(kind == "formula").alias("n_formula"),
-        F.count_if(kind == "text").alias("n_text"),
-        F.count_if(F.col("cell").isNotNull() & ~kind.isin("number", "bool", "formula", "text")).alias("n_other"),
+
+    def letter(cell: F.Column) -> F.Column:
+        kind = cell.getField("kind")
+        known = F.when(kind.isin("number", "bool"), "n").when(kind == "formula", "f").when(kind == "text", "t")
+        return F.when(cell.isNull(), "-").otherwise(F.coalesce(known, F.lit("o")))
+
+    rows = sheet_rows.select(*ROW_KEY, F.array_join(F.transform("cells", letter), "").alias("kinds")).dropDuplicates(ROW_KEY)
+    rows = rows.groupBy("file_id", "kinds").agg(F.count(F.lit(1)).alias("n"))
+    per_file = rows.groupBy("file_id").agg(F.sum("n").alias("n_rows"), F.max(F.length("kinds")).alias("width"))
+    cells = rows.filter("kinds <> ''").select("file_id", "n", F.posexplode(F.split("kinds", "")).alias("position", "kind"))
+
+    def count(kind: str) -> F.Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("n")))
+
+    cells = cells.groupBy("file_id", "position").agg(
+        count("n").alias("n_number"), count("f").alias("n_formula"), count("t").alias("n_text"), count("o").alias("n_other")
     )
     positions = per_file.filter(F.col("width") > 0).select(
         "file_id", "n_rows", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("position")

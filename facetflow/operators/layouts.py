@@ -8,24 +8,26 @@ Colors, codes and shapes are written once per group and blank below, so they
 are carried down the kept rows of each sheet.
 
 Plan shape: every per-row value is a built-in expression over the ``cells``
-array, so the wide array never crosses a shuffle. The only shuffle is the
+array, so the wide array never crosses a shuffle. The first shuffle is the
 fill-down window, partitioned by (file_id, sheet_index): a spreadsheet sheet
 holds at most 1,048,576 rows, so a window partition is bounded whatever the
 total data size, and the many sheets of a large workbook spread over tasks.
 Re-delivered row copies are removed right after the window, reusing its
-partitioning instead of shuffling the wide rows a second time.
+partitioning. Rows of files that couldn't be read go last, from the narrow
+products.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from facetflow.functions.arithmetic import arithmetic_formula_values
-from facetflow.functions.formulas import additive_values, cell_kinds, cell_texts, has_formula_at
+from facetflow.functions.arithmetic import with_arithmetic_values
+from facetflow.functions.formulas import additive_values, has_formula_at
 from facetflow.functions.text import (
     DECIMAL,
     cell_number,
@@ -60,11 +62,37 @@ PRODUCT_SCHEMA = T.StructType(
 )
 PRODUCT_COLUMNS = [f.name for f in PRODUCT_SCHEMA.fields]
 
-# Faceted layout column positions (zero-based).
-FACETED_COLOR, FACETED_SIZE, FACETED_PRICE, FACETED_QUANTITY = 0, 1, 3, 6
-FACETED_TAIL_FIRST, FACETED_TAIL_SECOND, FACETED_PLAIN_WIDTH = 7, 8, 8
-# Sew-on layout column positions (zero-based).
-SEWON_COLOR, SEWON_SHAPE, SEWON_SIZE, SEWON_PRICE, SEWON_QUANTITY = 0, 1, 2, 3, 7
+
+@dataclass(frozen=True)
+class FacetedColumns:
+    """Zero-based column positions of a faceted price list."""
+
+    color: int = 0
+    size: int = 1
+    price: int = 3
+    received: int = 4
+    sold: int = 5
+    quantity: int = 6
+    # The last two hold code and SKU; rows of up to `plain_width` cells have no SKU.
+    first_tail: int = 7
+    second_tail: int = 8
+    plain_width: int = 8
+
+
+@dataclass(frozen=True)
+class SewonColumns:
+    """Zero-based column positions of a sew-on price list."""
+
+    color: int = 0
+    shape: int = 1
+    size: int = 2
+    price: int = 3
+    received: int = 5
+    sold: int = 6
+    quantity: int = 7
+
+
+FACETED_COLUMNS, SEWON_COLUMNS = FacetedColumns(), SewonColumns()
 # A sew-on size such as '10MM', '12 mm' or '6,5MM' (Unicode digits and spaces).
 SEWON_SIZE_PATTERN = r"(?iU)^\d+(?:[.,]\d+)?\s*MM$"
 
@@ -77,35 +105,47 @@ def _text(i: int) -> Column:
     return _cell(i).getField("text")
 
 
-def routed_rows(price_files: DataFrame, sheet_rows: DataFrame, layouts: Sequence[str] = (FACETED, SEWON)) -> DataFrame:
-    """Sheet rows of readable files routed to one of ``layouts``, with file tags.
+def routed_rows(sheet_rows: DataFrame, layouts: Sequence[str] = (FACETED, SEWON)) -> DataFrame:
+    """Sheet rows routed to one of ``layouts``, with the tags of their file's name.
 
     Each row is routed by its own file name, so sheets split off a consolidated
     workbook count as the price lists they are named after.
 
     Adds parser_name, and the cut and fixation that faceted file names carry.
-    Re-delivered copies are still present; callers collapse them after
-    narrowing the rows.
+    Re-delivered copies and rows of unreadable files are still present; callers
+    remove both after narrowing the rows.
     """
     name = F.lower(F.col("source_file"))
     faceted = F.col("parser_name") == FACETED
     rows = sheet_rows.withColumn("parser_name", parser_for(F.col("source_file"))).filter(F.col("parser_name").isin(*layouts))
-    rows = rows.withColumns(
+    return rows.withColumns(
         {
             "_tag_cut": F.when(faceted, F.when(name.contains("12cut"), "12cut").otherwise("16cut")),
             "_tag_fixation": F.when(faceted, F.when(name.contains("hot"), "hot").otherwise("non")),
         }
     )
-    failed = price_files.filter(F.col("read_error").isNotNull()).select("file_id")
-    return rows.join(failed, "file_id", "left_anti")
+
+
+def of_readable_files(rows: DataFrame, price_files: DataFrame) -> DataFrame:
+    """The rows whose file is in ``price_files`` and could be read.
+
+    Meant for rows that are narrow already. An inner join, as Spark moves a semi
+    join down to the scan, where it would have to shuffle the cells.
+    """
+    readable = price_files.filter(F.col("read_error").isNull()).select("file_id").distinct()
+    return rows.join(readable, "file_id").select(rows.columns)
 
 
 # --- faceted -----------------------------------------------------------------
 
 
-def faceted_values(df: DataFrame) -> DataFrame:
-    """Adds price, quantity and size_text, resolving additive formulas in place."""
-    formula_row = has_formula_at(F.col("cells"), [FACETED_PRICE, FACETED_QUANTITY])
+def faceted_values(df: DataFrame, at: FacetedColumns = FACETED_COLUMNS, stock: bool = False) -> DataFrame:
+    """Adds price, quantity and size_text, resolving additive formulas in place.
+
+    ``stock`` adds received and sold as well, read the same way.
+    """
+    read = {"price": at.price, "quantity": at.quantity} | ({"received": at.received, "sold": at.sold} if stock else {})
+    formula_row = has_formula_at(F.col("cells"), list(read.values()))
     df = df.withColumn("_vals", F.when(formula_row, additive_values(F.col("cells"))))
 
     def value(i: int) -> Column:
@@ -114,20 +154,19 @@ def faceted_values(df: DataFrame) -> DataFrame:
 
     return df.select(
         "*",
-        value(FACETED_PRICE).cast(DECIMAL).alias("price"),
-        value(FACETED_QUANTITY).cast(DECIMAL).alias("quantity"),
-        clean_text(_text(FACETED_SIZE)).alias("size_text"),
+        *[value(i).cast(DECIMAL).alias(name) for name, i in read.items()],
+        clean_text(_text(at.size)).alias("size_text"),
     ).drop("_vals")
 
 
-def filter_faceted_rows(df: DataFrame) -> DataFrame:
+def filter_faceted_rows(df: DataFrame, at: FacetedColumns = FACETED_COLUMNS, stock: bool = False) -> DataFrame:
     """Rows with a size, a numeric price and a numeric quantity (see faceted_values)."""
-    return faceted_values(df).filter(
+    return faceted_values(df, at, stock).filter(
         F.col("size_text").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull()
     )
 
 
-def resolve_tail_columns(df: DataFrame) -> DataFrame:
+def resolve_tail_columns(df: DataFrame, at: FacetedColumns = FACETED_COLUMNS) -> DataFrame:
     """Adds tail_code and tail_sku from the last two columns of a kept faceted row.
 
     Size 'mix' (any case): code first, SKU second. Otherwise an 8-wide row has
@@ -135,9 +174,9 @@ def resolve_tail_columns(df: DataFrame) -> DataFrame:
     counts trailing empty cells.
     """
     is_mix = F.lower(F.col("size_text")) == "mix"
-    narrow = F.size(F.col("cells")) <= FACETED_PLAIN_WIDTH
-    first = clean_text(_text(FACETED_TAIL_FIRST))
-    second = clean_text(_text(FACETED_TAIL_SECOND))
+    narrow = F.size(F.col("cells")) <= at.plain_width
+    first = clean_text(_text(at.first_tail))
+    second = clean_text(_text(at.second_tail))
     return df.select(
         "*",
         F.when(is_mix | narrow, first).otherwise(second).alias("tail_code"),
@@ -145,8 +184,14 @@ def resolve_tail_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _faceted_narrow(df: DataFrame) -> DataFrame:
-    kept = resolve_tail_columns(filter_faceted_rows(df))
+def _stock_columns(at: FacetedColumns | SewonColumns) -> list[Column]:
+    """received and sold; a sold cell without text is 0, one that gives no number is NULL."""
+    sold = F.when(clean_text(_text(at.sold)).isNull(), F.lit(0)).otherwise(F.col("sold"))
+    return [F.col("received"), sold.cast(DECIMAL).alias("sold")]
+
+
+def _faceted_narrow(df: DataFrame, at: FacetedColumns = FACETED_COLUMNS, stock: bool = False) -> DataFrame:
+    kept = resolve_tail_columns(filter_faceted_rows(df, at, stock), at)
     return kept.select(
         "file_id",
         "source_file",
@@ -156,7 +201,7 @@ def _faceted_narrow(df: DataFrame) -> DataFrame:
         F.lit(FACETED).alias("parser_name"),
         "price",
         "quantity",
-        clean_text(_text(FACETED_COLOR)).alias("_carry_color"),
+        clean_text(_text(at.color)).alias("_carry_color"),
         F.col("size_text").alias("size"),
         F.col("tail_sku").alias("sku"),
         F.col("tail_code").alias("_carry_code"),
@@ -164,6 +209,7 @@ def _faceted_narrow(df: DataFrame) -> DataFrame:
         F.col("_tag_fixation").alias("fixation"),
         F.col("_tag_cut").alias("cut"),
         F.lit(False).alias("formula_fails"),
+        *(_stock_columns(at) if stock else []),
     )
 
 
@@ -175,44 +221,31 @@ def is_sewon_size(cell: Column) -> Column:
     return (cell.getField("kind") == "text") & (text.contains("*") | strip_ws(text).rlike(SEWON_SIZE_PATTERN))
 
 
-def filter_sewon_rows(df: DataFrame) -> DataFrame:
+def filter_sewon_rows(df: DataFrame, at: SewonColumns = SEWON_COLUMNS) -> DataFrame:
     """Rows whose size cell reads like a size: contains '*' or looks like '10MM'."""
-    return df.filter(F.coalesce(is_sewon_size(_cell(SEWON_SIZE)), F.lit(False))).withColumn(
-        "size_raw", _text(SEWON_SIZE)
-    )
+    return df.filter(F.coalesce(is_sewon_size(_cell(at.size)), F.lit(False))).withColumn("size_raw", _text(at.size))
 
 
-def sewon_values(df: DataFrame) -> DataFrame:
-    """Adds price, quantity and their formula failure flags (arithmetic dialect)."""
-    positions = [SEWON_PRICE, SEWON_QUANTITY]
-    formula_row = has_formula_at(F.col("cells"), positions)
-    evaluated = arithmetic_formula_values(
-        F.when(formula_row, cell_kinds(F.col("cells"))),
-        F.when(formula_row, cell_texts(F.col("cells"))),
-        positions,
-    )
-    df = df.withColumn("_eval", evaluated)
+def sewon_values(df: DataFrame, at: SewonColumns = SEWON_COLUMNS, stock: bool = False) -> DataFrame:
+    """Adds price, quantity and whether one of their formulas fails (arithmetic dialect).
+
+    ``stock`` adds received and sold as well, read the same way.
+    """
+    read = {"price": at.price, "quantity": at.quantity} | ({"received": at.received, "sold": at.sold} if stock else {})
+    positions = list(read.values())
+    df = with_arithmetic_values(df, positions)
 
     def value(k: int, i: int) -> Column:
         c = _cell(i)
-        return F.when(
-            F.coalesce(is_formula(c), F.lit(False)),
-            F.get(F.col("_eval").getField("values"), k).try_cast(DECIMAL),
-        ).otherwise(cell_number(c))
+        return F.when(F.coalesce(is_formula(c), F.lit(False)), F.get("formula_values", F.lit(k))).otherwise(cell_number(c))
 
-    def fails(k: int, i: int) -> Column:
-        return F.coalesce(F.get(F.col("_eval").getField("fails"), k), F.lit(False))
+    fails = F.coalesce(F.get("formula_fails", F.lit(0)), F.lit(False)) | F.coalesce(F.get("formula_fails", F.lit(1)), F.lit(False))
+    values = {name: value(k, i).cast(DECIMAL) for k, (name, i) in enumerate(read.items())}
+    return df.withColumns(values | {"formula_fails": fails}).drop("formula_values")
 
-    return df.select(
-        "*",
-        value(0, SEWON_PRICE).cast(DECIMAL).alias("price"),
-        value(1, SEWON_QUANTITY).cast(DECIMAL).alias("quantity"),
-        (fails(0, SEWON_PRICE) | fails(1, SEWON_QUANTITY)).alias("formula_fails"),
-    ).drop("_eval")
 
-
-def _sewon_narrow(df: DataFrame) -> DataFrame:
-    kept = sewon_values(filter_sewon_rows(df))
+def _sewon_narrow(df: DataFrame, at: SewonColumns = SEWON_COLUMNS, stock: bool = False) -> DataFrame:
+    kept = sewon_values(filter_sewon_rows(df, at), at, stock)
     return kept.select(
         "file_id",
         "source_file",
@@ -222,21 +255,22 @@ def _sewon_narrow(df: DataFrame) -> DataFrame:
         F.lit(SEWON).alias("parser_name"),
         "price",
         "quantity",
-        _text(SEWON_COLOR).alias("_carry_color"),
+        _text(at.color).alias("_carry_color"),
         normalize_size(F.col("size_raw")).alias("size"),
         F.lit(None).cast("string").alias("sku"),
         F.lit(None).cast("string").alias("_carry_code"),
-        _text(SEWON_SHAPE).alias("_carry_shape"),
+        _text(at.shape).alias("_carry_shape"),
         F.lit("sew").alias("fixation"),
         F.lit(None).cast("string").alias("cut"),
         "formula_fails",
+        *(_stock_columns(at) if stock else []),
     )
 
 
 def fitting_rows(sheet_rows: DataFrame) -> DataFrame:
     """Per file, how many distinct rows each layout would keep, whatever the file's name."""
     as_faceted = F.col("size_text").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull()
-    as_sewon = F.coalesce(is_sewon_size(_cell(SEWON_SIZE)), F.lit(False))
+    as_sewon = F.coalesce(is_sewon_size(_cell(SEWON_COLUMNS.size)), F.lit(False))
     fits = faceted_values(sheet_rows).select(*ROW_KEY, as_faceted.alias("_faceted"), as_sewon.alias("_sewon"))
     return (
         fits.filter("_faceted or _sewon")
@@ -259,38 +293,58 @@ def fill_down(df: DataFrame, columns: dict[str, str], partition=SHEET, order: st
     return df.select("*", *[F.last(F.col(src), ignorenulls=True).over(w).alias(dst) for dst, src in columns.items()])
 
 
-def _carry_and_finish(narrow: DataFrame, keep_fails: bool = False) -> DataFrame:
+def _carry_and_finish(narrow: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     carried = fill_down(
         narrow, {"color": "_carry_color", "color_code": "_carry_code", "shape": "_carry_shape"}
     ).dropDuplicates(ROW_KEY)
     # Faceted rows still without a color are not products.
     carried = carried.filter((F.col("parser_name") != FACETED) | F.col("color").isNotNull())
-    return carried.select(*PRODUCT_COLUMNS, *(["formula_fails"] if keep_fails else []))
+    return carried.select(*PRODUCT_COLUMNS, *more)
 
 
-def extract_faceted(price_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def extract_faceted(price_files: DataFrame, sheet_rows: DataFrame, at: FacetedColumns = FACETED_COLUMNS) -> DataFrame:
     """Faceted products: kept rows with carried color and code, tags from the name."""
-    return _carry_and_finish(_faceted_narrow(routed_rows(price_files, sheet_rows, [FACETED])))
+    return of_readable_files(_carry_and_finish(_faceted_narrow(routed_rows(sheet_rows, [FACETED]), at)), price_files)
 
 
-def extract_sewon(price_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def extract_sewon(price_files: DataFrame, sheet_rows: DataFrame, at: SewonColumns = SEWON_COLUMNS) -> DataFrame:
     """Sew-on products: kept rows with carried color and shape, formula values."""
-    return _carry_and_finish(_sewon_narrow(routed_rows(price_files, sheet_rows, [SEWON])))
+    return of_readable_files(_carry_and_finish(_sewon_narrow(routed_rows(sheet_rows, [SEWON]), at)), price_files)
 
 
 def extract_products(
-    price_files: DataFrame, sheet_rows: DataFrame, keep_fails: bool = False
+    price_files: DataFrame,
+    sheet_rows: DataFrame,
+    keep_fails: bool = False,
+    stock: bool = False,
+    faceted_at: FacetedColumns = FACETED_COLUMNS,
+    sewon_at: SewonColumns = SEWON_COLUMNS,
 ) -> DataFrame:
-    """Products of both layouts from one scan of the sheet rows.
+    """Products of both layouts.
 
     Equivalent to the faceted products followed by the sew-on products. Both
     layouts are narrowed separately, then share one fill-down window.
-    ``keep_fails`` keeps a formula_fails flag (a formula divides by zero).
+    ``keep_fails`` keeps a formula_fails flag (a formula divides by zero),
+    ``stock`` the numbers received and sold.
+    """
+    rows = routed_rows(sheet_rows)
+    faceted = _faceted_narrow(rows.filter(F.col("parser_name") == FACETED), faceted_at, stock)
+    sewon = _sewon_narrow(rows.filter(F.col("parser_name") == SEWON), sewon_at, stock)
+    more = [*(["formula_fails"] if keep_fails else []), *(["received", "sold"] if stock else [])]
+    return of_readable_files(_carry_and_finish(faceted.unionByName(sewon), more), price_files)
+
+
+def extract_as(
+    sheet_rows: DataFrame, layout: str, faceted_at: FacetedColumns = FACETED_COLUMNS, sewon_at: SewonColumns = SEWON_COLUMNS
+) -> DataFrame:
+    """Products of rows read in the given layout, whatever their file's name; keeps formula_fails.
+
+    As no name tells them, faceted products have neither cut nor fixation.
     """
-    rows = routed_rows(price_files, sheet_rows)
-    faceted = _faceted_narrow(rows.filter(F.col("parser_name") == FACETED))
-    sewon = _sewon_narrow(rows.filter(F.col("parser_name") == SEWON))
-    return _carry_and_finish(faceted.unionByName(sewon), keep_fails)
+    unknown = F.lit(None).cast("string")
+    rows = sheet_rows.withColumns({"_tag_cut": unknown, "_tag_fixation": unknown})
+    narrow = _faceted_narrow(rows, faceted_at) if layout == FACETED else _sewon_narrow(rows, sewon_at)
+    return _carry_and_finish(narrow, ["formula_fails"])
 
 
 # --- user-supplied layouts ---------------------------------------------------
@@ -310,13 +364,12 @@ def apply_layouts(price_files: DataFrame, sheet_rows: DataFrame, layouts: Sequen
     choice = F.lit(None).cast("string")
     for name, predicate, _ in reversed(layouts):
         choice = F.when(predicate(F.col("source_file")), F.lit(name)).otherwise(choice)
-    files = price_files.filter(F.col("read_error").isNull()).select("file_id", choice.alias("parser_name"))
-    rows = sheet_rows.join(files.filter(F.col("parser_name").isNotNull()), "file_id")
+    rows = sheet_rows.withColumn("parser_name", choice)
     out = None
     for name, _, extract in layouts:
         part = extract(rows.filter(F.col("parser_name") == name))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
+    return of_readable_files(out, price_files)
 
 
 def default_layouts() -> list[Layout]:

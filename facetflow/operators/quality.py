@@ -91,13 +91,16 @@ def validate_products(enriched: DataFrame) -> DataFrame:
 
 
 def positions_per_file(sheet_rows: DataFrame) -> DataFrame:
-    """file_id -> number of distinct (sheet_index, source_row) positions."""
-    return (
-        sheet_rows.select("file_id", "sheet_index", "source_row")
-        .distinct()
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("positions"))
+    """file_id -> number of rows, and of distinct (sheet_index, source_row) positions.
+
+    Each task marks its rows in bitmaps of 32,768 row numbers, so bitmaps are
+    shuffled, not rows, and the counts are exact.
+    """
+    row = F.col("source_row")
+    marked = sheet_rows.groupBy("file_id", "sheet_index", F.bitmap_bucket_number(row).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bitmap_construct_agg(F.bitmap_bit_position(row)).alias("seen")
     )
+    return marked.groupBy("file_id").agg(F.sum("rows").alias("rows"), F.sum(F.bitmap_count("seen")).alias("positions"))
 
 
 def quarantine_files(price_files: DataFrame, sheet_rows: DataFrame, extra_failures: DataFrame | None = None) -> DataFrame:
@@ -114,8 +117,7 @@ def quarantine_files(price_files: DataFrame, sheet_rows: DataFrame, extra_failur
             failed.select("file_id"), "file_id", "left_anti"
         )
         failed = failed.unionByName(more.select("file_id", "source_file", "reason"))
-    counts = positions_per_file(sheet_rows.join(failed.select("file_id"), "file_id", "left_semi"))
-    return failed.join(counts, "file_id", "left").select(
+    return failed.join(positions_per_file(sheet_rows), "file_id", "left").select(
         "file_id",
         "source_file",
         F.lit("error").alias("severity"),

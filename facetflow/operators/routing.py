@@ -86,12 +86,13 @@ def consolidated_files(price_files: DataFrame) -> DataFrame:
 def split_by_sheet(price_files: DataFrame, sheet_rows: DataFrame, sheet_titles: DataFrame) -> DataFrame:
     """Rows of consolidated workbooks' mapped sheets, relabelled with the target name.
 
-    ``sheet_rows`` must already hold one copy per row. Titles and file list are
-    joined as the planner sees fit (it broadcasts a side only when it is small).
+    Copies of re-delivered rows are removed from these rows alone. Titles and file list
+    are joined as the planner sees fit (it broadcasts a side only when it is small).
     """
     files = consolidated_files(price_files).withColumnRenamed("source_file", "origin_file")
-    rows = sheet_rows.drop("source_file").join(files, "file_id", "inner")
+    rows = sheet_rows.filter(F.col("source_file").startswith(CONSOLIDATED_PREFIX)).drop("source_file").join(files, "file_id", "inner")
     rows = rows.join(sheet_titles.withColumnRenamed("target_file", "source_file"), "source_sheet", "inner")
+    rows = rows.dropDuplicates(["file_id", "sheet_index", "source_row"])
     return rows.select(
         "file_id", "origin_file", "source_file", "sheet_index", "source_sheet", "source_row", "cells"
     )
@@ -104,13 +105,13 @@ def with_split_sheets(sheet_rows: DataFrame, sheet_titles: DataFrame, only_mappe
     landed too, the products of both are kept. ``only_mapped`` drops the other
     sheets of these workbooks.
     """
-    titles = sheet_titles.select(F.col("source_sheet").alias("_title"), F.col("target_file").alias("_target"))
-    split = F.col("source_file").startswith(CONSOLIDATED_PREFIX) & (F.col("source_sheet") == F.col("_title"))
-    joined = sheet_rows.join(titles, split, "left")
+    # A short list kept by hand: looked up as a map, so no join has to move the cells.
+    targets = sheet_titles.agg(F.map_from_entries(F.collect_list(F.struct("source_sheet", "target_file")))).scalar()
+    consolidated = F.col("source_file").startswith(CONSOLIDATED_PREFIX)
+    target = F.when(consolidated, F.try_element_at(targets, F.col("source_sheet")))
     if only_mapped:
-        joined = joined.filter(~F.col("source_file").startswith(CONSOLIDATED_PREFIX) | F.col("_target").isNotNull())
-    named = joined.withColumn("source_file", F.coalesce("_target", "source_file"))
-    return named.select(sheet_rows.columns)
+        sheet_rows = sheet_rows.filter(~consolidated | target.isNotNull())
+    return sheet_rows.withColumn("source_file", F.coalesce(target, "source_file"))
 
 
 def sheet_status(price_files: DataFrame, sheet_rows: DataFrame, sheet_titles: DataFrame) -> DataFrame:
@@ -138,12 +139,9 @@ def sheet_status(price_files: DataFrame, sheet_rows: DataFrame, sheet_titles: Da
         .otherwise(F.lit("created"))
         .alias("status"),
     )
-    # Every file expects every title; the constant key pairs them by an ordinary join.
-    expected = (
-        files.withColumn("_all", F.lit(1))
-        .join(sheet_titles.select(F.lit(1).alias("_all"), "source_sheet", "target_file"), "_all")
-        .select("file_id", "source_file", "source_sheet", "target_file")
-    )
+    # Every file expects every title of the list, which people keep by hand.
+    every = sheet_titles.agg(F.collect_list(F.struct("source_sheet", "target_file"))).scalar()
+    expected = files.select("file_id", "source_file", F.inline(every))
     present = sheets.select("file_id", "source_sheet")
     skipped = expected.join(present, ["file_id", "source_sheet"], "left_anti").select(
         "file_id",

@@ -80,14 +80,14 @@ def split_workbooks(spark: SparkSession, landing_dir: str, out_dir: str) -> Data
     partition overwrite, so only the targets present in this run are replaced.
     """
     t = Tables(spark, landing_dir)
-    rows = routing.split_by_sheet(t.price_files, t.sheet_rows, t.sheet_titles)
+    rows = routing.split_by_sheet(t.price_files, t.raw("sheet_rows"), t.sheet_titles)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .parquet(f"{out_dir}/price_lists")
     )
-    report = routing.sheet_status(t.price_files, t.sheet_rows, t.sheet_titles)
+    report = routing.sheet_status(t.price_files, t.raw("sheet_rows"), t.sheet_titles)
     report.write.mode("errorifexists").parquet(f"{out_dir}/sheet_report")
     return spark.read.parquet(f"{out_dir}/sheet_report")
 
@@ -141,6 +141,9 @@ def publish_current_catalog(spark: SparkSession, landing_dir: str, out_dir: str,
     return spark.read.parquet(path)
 
 
+ISSUE_LOG_SCHEMA = "rule string, file_id long, source_file string, source_sheet string, sheet_index int, source_row int, message string, severity string"
+
+
 def write_issue_log(issues: DataFrame, root: str) -> str:
     """Write the issue log as a new run version, partitioned by severity."""
     _, path = next_path(issues.sparkSession, root, ISSUE_LOG_PREFIX)
@@ -152,7 +155,8 @@ def read_issue_log(spark: SparkSession, root: str) -> DataFrame:
     path = latest_path(spark, root, ISSUE_LOG_PREFIX)
     if path is None:
         raise FileNotFoundError(f"no committed issue log under {root}")
-    return spark.read.parquet(path).select(*quality.ISSUE_COLUMNS)
+    # A run without issues leaves a folder without files, so the schema is declared.
+    return spark.read.schema(ISSUE_LOG_SCHEMA).parquet(path).select(*quality.ISSUE_COLUMNS)
 
 
 def audit_exports(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ class CatalogRun:
     ``entries`` overrides the dictionary (typed entries of one generation);
     by default the newest generation of the landing folder's color book is used.
     ``quarantine_formula_failures`` also withholds files in which a formula
-    divides by zero, as a full build must.
+    divides by zero, as a full build must. ``pad_variants`` gives new variants
+    the code under which the dictionary will store them.
     """
 
     def __init__(
@@ -34,12 +35,14 @@ class CatalogRun:
         entries: DataFrame | None = None,
         quarantine_formula_failures: bool = False,
         materialize: bool = True,
+        pad_variants: bool = False,
     ):
         self.spark = spark
         self.tables = Tables(spark, landing_dir)
         self._entries = entries
         self.quarantine_formula_failures = quarantine_formula_failures
         self.materialize = materialize
+        self.pad_variants = pad_variants
 
     # --- inputs -------------------------------------------------------------
 
@@ -124,7 +127,7 @@ class CatalogRun:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return codes.resolve_codes(self.looked_up, self.allocations)
+        return codes.resolve_codes(self.looked_up, self.allocations, self.pad_variants)
 
     @cached_property
     def enriched(self) -> DataFrame:

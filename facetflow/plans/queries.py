@@ -56,7 +56,7 @@ def split_consolidated_workbooks(spark, landing_dir):
 def split_by_sheet(spark, landing_dir):
     t = _tables(spark, landing_dir)
     out = new_run_dir(spark, "split_by_sheet")
-    rows = routing.split_by_sheet(t.price_files, t.sheet_rows, t.sheet_titles)
+    rows = routing.split_by_sheet(t.price_files, t.raw("sheet_rows"), t.sheet_titles)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(out)
     return spark.read.schema(rows.schema).parquet(out).select(
         "file_id", "origin_file", "source_file", "sheet_index", "source_sheet", "source_row", "cells"
@@ -65,15 +65,15 @@ def split_by_sheet(spark, landing_dir):
 
 def reconcile_sheets(spark, landing_dir):
     t = _tables(spark, landing_dir)
-    return routing.reconcile_sheets(t.price_files, t.sheet_rows, t.sheet_titles)
+    return routing.reconcile_sheets(t.price_files, t.raw("sheet_rows"), t.sheet_titles)
 
 
 def drop_blank_rows(spark, landing_dir):
-    return inbox.drop_blank_rows(_tables(spark, landing_dir).sheet_rows)
+    return inbox.drop_blank_rows(_tables(spark, landing_dir).raw("sheet_rows"))
 
 
 def profile_cell_kinds(spark, landing_dir):
-    return inbox.profile_cell_kinds(_tables(spark, landing_dir).sheet_rows)
+    return inbox.profile_cell_kinds(_tables(spark, landing_dir).raw("sheet_rows"))
 
 
 def quarantine_files(spark, landing_dir):
@@ -127,13 +127,11 @@ def display_case(spark, landing_dir):
 
 
 def normalize_size_labels(spark, landing_dir):
-    t = _tables(spark, landing_dir)
-    files = t.price_files.filter(routing.is_sewon_name(F.col("source_file"))).select("file_id")
-    cell = F.get(F.col("cells"), 2)
+    cell = F.get(F.col("cells"), layouts.SEWON_COLUMNS.size)
     return (
-        t.raw("sheet_rows")
-        .join(files, "file_id", "left_semi")
-        .filter(cell.getField("kind") == "text")
+        _tables(spark, landing_dir)
+        .raw("sheet_rows")
+        .filter(routing.is_sewon_name(F.col("source_file")) & (cell.getField("kind") == "text"))
         .select(cell.getField("text").alias("size_raw"))
         .filter(F.col("size_raw").isNotNull())
         .distinct()
@@ -163,23 +161,24 @@ def formula_dependency_depth(spark, landing_dir):
 
 def filter_faceted_rows(spark, landing_dir):
     t = _tables(spark, landing_dir)
-    rows = layouts.routed_rows(t.price_files, t.raw("sheet_rows"), [routing.FACETED])
-    return layouts.filter_faceted_rows(rows).select(*ROW_KEY, "price", "quantity").dropDuplicates(ROW_KEY)
+    rows = layouts.routed_rows(t.raw("sheet_rows"), [routing.FACETED])
+    kept = layouts.filter_faceted_rows(rows).select(*ROW_KEY, "price", "quantity").dropDuplicates(ROW_KEY)
+    return layouts.of_readable_files(kept, t.price_files)
 
 
 def filter_sewon_rows(spark, landing_dir):
     t = _tables(spark, landing_dir)
-    rows = layouts.routed_rows(t.price_files, t.raw("sheet_rows"), [routing.SEWON])
-    return layouts.filter_sewon_rows(rows).select(*ROW_KEY, "size_raw").dropDuplicates(ROW_KEY)
+    rows = layouts.routed_rows(t.raw("sheet_rows"), [routing.SEWON])
+    kept = layouts.filter_sewon_rows(rows).select(*ROW_KEY, "size_raw").dropDuplicates(ROW_KEY)
+    return layouts.of_readable_files(kept, t.price_files)
 
 
 def resolve_tail_columns(spark, landing_dir):
     t = _tables(spark, landing_dir)
-    rows = layouts.routed_rows(t.price_files, t.raw("sheet_rows"), [routing.FACETED])
+    rows = layouts.routed_rows(t.raw("sheet_rows"), [routing.FACETED])
     kept = layouts.resolve_tail_columns(layouts.filter_faceted_rows(rows))
-    return kept.select(*ROW_KEY, F.col("tail_code").alias("color_code"), F.col("tail_sku").alias("sku")).dropDuplicates(
-        ROW_KEY
-    )
+    tails = kept.select(*ROW_KEY, F.col("tail_code").alias("color_code"), F.col("tail_sku").alias("sku"))
+    return layouts.of_readable_files(tails.dropDuplicates(ROW_KEY), t.price_files)
 
 
 def fill_down(spark, landing_dir):
@@ -481,7 +480,7 @@ def stock_value_by_category(spark, landing_dir):
 
 
 def stock_by_color(spark, landing_dir):
-    return reports.stock_by_color(codes.with_color_keys(union_products(spark, landing_dir)))
+    return reports.stock_by_color(union_products(spark, landing_dir))
 
 
 def price_range_by_size(spark, landing_dir):
@@ -505,7 +504,7 @@ def approx_price_quantiles(spark, landing_dir):
 
 
 def approx_top_colors(spark, landing_dir):
-    return reports.top_colors(codes.with_color_keys(union_products(spark, landing_dir)))
+    return reports.top_colors(union_products(spark, landing_dir))
 
 
 def approx_duplicate_rows(spark, landing_dir):

@@ -70,7 +70,6 @@ SCHEMAS: dict[str, T.StructType] = {
 ROW_KEYS: dict[str, list[str]] = {
     "sheet_rows": ["file_id", "sheet_index", "source_row"],
     "color_book": ["generation", "sheet_index", "source_row"],
-    "catalog_sheet": ["export_file", "source_row"],
 }
 
 
@@ -121,4 +120,5 @@ class Tables:
 
     @property
     def catalog_sheet(self) -> DataFrame:
-        return distinct_rows(self.raw("catalog_sheet"), "catalog_sheet")
+        """Exported catalogs' rows, which are read back once each."""
+        return self.raw("catalog_sheet")

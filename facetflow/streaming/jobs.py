@@ -6,9 +6,8 @@ progress in a checkpoint folder, and writes results so that a restart after
 a stop neither loses nor repeats work:
 
 * alerts go to Spark's file sink, which commits each micro-batch exactly once;
-* tables that are recomputed per batch are written as one version per batch
-  id. A replayed batch rewrites only its own version, and readers take the
-  newest committed version.
+* other tables are partitioned by batch id. A batch adds its own partition and
+  rewrites no other; replayed, it replaces only its own.
 
 The run functions drain what has landed (``availableNow``) and return the
 result table; calling them again with the same folders resumes from the
@@ -19,13 +18,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from facetflow.operators import audit, inbox, quality
+from facetflow.operators import audit, catalog, inbox
+from facetflow.operators.common import written_stage
+from facetflow.operators.enrich import ENRICHED_COLUMNS
 from facetflow.plans import jobs
 from facetflow.plans.pipeline import CatalogRun
 from facetflow.plans.workspace import ensure_checkpoint_dir, new_run_dir
-from facetflow.sources.tables import SCHEMAS, table_path
-from facetflow.sources.versioned import is_folder, latest_path, version_path
+from facetflow.sources.tables import SCHEMAS, Tables, table_path
+from facetflow.sources.versioned import is_folder
+
+STATUS = "file_id long, source_file string, parser_name string, status string, error string, row_count long"
+ISSUES = "file_id long, sheet_index int, source_row int, rule string, severity string, source_file string, source_sheet string, message string"
 
 
 def read_stream(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,21 +53,19 @@ def _drain(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _versioned_batch_writer(root: str, build):
-    """foreachBatch handler writing ``build(batch, batch_id)`` as version batch_id."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out = build(batch, batch_id)
-        if out is None:
-            return
-        out.write.mode("overwrite").parquet(version_path(root, "batch", batch_id + 1))
-
-    return handle
+def write_batch(df: DataFrame, batch_id: int, root: str) -> None:
+    """Add one batch's rows to the table at ``root``; a replayed batch replaces only its own."""
+    df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "batch_id"
+    ).parquet(root)
 
 
-def _latest(spark: SparkSession, root: str) -> DataFrame | None:
-    path = latest_path(spark, root, "batch")
-    return spark.read.parquet(path) if path else None
+def read_batches(spark: SparkSession, root: str, schema: str | StructType, up_to: int | None = None) -> DataFrame:
+    """All rows added so far (or up to a batch), with their batch_id; without any, an empty table."""
+    fields = StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields
+    numbered = StructType([*fields, StructField("batch_id", IntegerType())])
+    rows = spark.read.schema(numbered).parquet(root) if is_folder(spark, root) else spark.createDataFrame([], numbered)
+    return rows if up_to is None else rows.filter(F.col("batch_id") <= up_to)
 
 
 # --- file status ----------------------------------------------------------------------
@@ -70,22 +73,14 @@ def _latest(spark: SparkSession, root: str) -> DataFrame | None:
 
 def run_price_file_stream(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     """Route and count each landed file as it arrives; statuses are appended per file."""
-    static_rows = jobs.Tables(spark, landing_dir).raw("sheet_rows")
-    seen_root = f"{out_dir}/status"
-
-    def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = static_rows.join(batch.select("file_id"), "file_id", "left_semi")
-        status = inbox.ingest_price_files(batch, rows).withColumn("batch_id", F.lit(batch_id))
-        return status
+    static_rows = Tables(spark, landing_dir).raw("sheet_rows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # One partition per batch id: a replayed batch replaces only its own rows.
-        build(batch, batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_id"
-        ).parquet(seen_root)
+        rows = static_rows.join(batch.select("file_id"), "file_id", "left_semi")
+        write_batch(inbox.ingest_price_files(batch, rows), batch_id, f"{out_dir}/status")
 
     _drain(read_stream(spark, landing_dir, "price_files").writeStream.foreachBatch(handle), f"{out_dir}/checkpoint")
-    return spark.read.parquet(seen_root).drop("batch_id")
+    return read_batches(spark, f"{out_dir}/status", STATUS).drop("batch_id")
 
 
 def stream_price_files(spark, landing_dir):
@@ -112,48 +107,27 @@ def stream_late_file_alerts(spark, landing_dir):
 def run_export_audit_stream(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     """Per-file audit counters kept current as exported rows arrive.
 
-    State is two keyed tables: additive counters per export file and row counts
-    per (export file, SKU). Each batch's partial aggregates are merged into
-    the previous state version; duplicate_sku is derived from the SKU counts,
-    so a late row changes it exactly as if it had been there from the start.
+    Each batch adds its own counts to two tables: additive counters per export
+    file, and rows per (export file, SKU). Nothing written before is read or
+    rewritten, so a batch costs what it brings. Sums over all batches give the
+    current counters; duplicate_sku follows from the SKU counts, so a late row
+    changes it exactly as if it had been there from the start.
     """
-    counters_root = f"{out_dir}/counters"
-    skus_root = f"{out_dir}/sku_counts"
     additive = [c for c in audit.COUNTER_COLUMNS if c != "duplicate_sku"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = audit.audited_rows(batch)
-        files = batch.select("export_file").distinct()
-        part = files.join(rows.groupBy("export_file").agg(*audit.audit_counters(rows)), "export_file", "left").select(
-            "export_file", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in additive]
-        )
-        sku_part = audit.sku_counts(rows)
-        prev_counters = _read_version(spark, counters_root, batch_id)
-        prev_skus = _read_version(spark, skus_root, batch_id)
-        if prev_counters is not None:
-            part = part.unionByName(prev_counters).groupBy("export_file").agg(*[F.sum(c).alias(c) for c in additive])
-        if prev_skus is not None:
-            sku_part = sku_part.unionByName(prev_skus).groupBy("export_file", "sku").agg(F.sum("n").alias("n"))
-        sku_part.write.mode("overwrite").parquet(version_path(skus_root, "batch", batch_id + 1))
-        part.write.mode("overwrite").parquet(version_path(counters_root, "batch", batch_id + 1))
+        counts = rows.groupBy("export_file").agg(*audit.audit_counters(rows))
+        files = batch.select("export_file").distinct().join(counts, "export_file", "left")
+        write_batch(audit.sku_counts(rows), batch_id, f"{out_dir}/sku_counts")
+        write_batch(files.select("export_file", *[F.coalesce(c, F.lit(0)).alias(c) for c in additive]), batch_id, f"{out_dir}/counters")
 
     _drain(read_stream(spark, landing_dir, "catalog_sheet").writeStream.foreachBatch(handle), f"{out_dir}/checkpoint")
-    counters = _latest(spark, counters_root)
-    skus = _latest(spark, skus_root)
-    surplus = skus.groupBy("export_file").agg(F.sum(F.col("n") - 1).alias("duplicate_sku"))
-    return counters.join(surplus, "export_file", "left").select(
-        "export_file",
-        *[F.col(c).cast("long").alias(c) for c in additive],
-        F.coalesce(F.col("duplicate_sku"), F.lit(0)).cast("long").alias("duplicate_sku"),
-    )
-
-
-def _read_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """State as of the end of the batch before ``batch_id`` (None when none yet)."""
-    from facetflow.sources.versioned import committed_versions
-
-    older = [v for v in committed_versions(spark, root, "batch") if v <= batch_id]
-    return spark.read.parquet(version_path(root, "batch", older[-1])) if older else None
+    counters = read_batches(spark, f"{out_dir}/counters", "export_file string, " + ", ".join(f"{c} long" for c in additive))
+    skus = read_batches(spark, f"{out_dir}/sku_counts", "export_file string, sku string, n long")
+    surplus = skus.groupBy("export_file", "sku").agg((F.sum("n") - 1).alias("more")).groupBy("export_file").agg(F.sum("more").alias("duplicate_sku"))
+    current = counters.groupBy("export_file").agg(*[F.sum(c).alias(c) for c in additive]).join(surplus, "export_file", "left")
+    return current.select("export_file", *[F.coalesce(c, F.lit(0)).alias(c) for c in audit.COUNTER_COLUMNS])
 
 
 def stream_export_audit(spark, landing_dir):
@@ -163,79 +137,80 @@ def stream_export_audit(spark, landing_dir):
 # --- validation issues and catalog refresh -------------------------------------------------
 
 
-def _landed_so_far(spark: SparkSession, seen_root: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Record this batch's files and return every file landed up to it."""
-    batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(seen_root)
-    return spark.read.parquet(seen_root).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-
+class LandedRun(CatalogRun):
+    """A catalog run over the files of one batch and their rows alone."""
 
-class _LandedRun(CatalogRun):
-    """A catalog run over the files landed so far."""
-
-    def __init__(self, spark, landing_dir, landed: DataFrame, **kw):
+    def __init__(self, spark, landing_dir, batch: DataFrame, **kw):
         super().__init__(spark, landing_dir, **kw)
-        self._landed = landed
+        # A micro-batch can be read once only, so it is written before several stages use it.
+        self.landed = written_stage(batch)
 
     @property
     def price_files(self) -> DataFrame:
-        return self._landed
+        return self.landed
+
+    @property
+    def raw_rows(self) -> DataFrame:
+        return super().raw_rows.join(self.landed.select("file_id"), "file_id", "left_semi")
+
+
+def last_landing(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows that each file brought when it last landed (``landed``: file_id, batch_id)."""
+    last = landed.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, ["file_id", "batch_id"]).select(rows.columns).drop("batch_id")
 
 
-def run_validation_stream(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Validation issues upserted per product and rule as price lists land.
+def run_validation_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Validation issues per product and rule, upserted as price lists land.
 
-    Rules on size, price and quantity are final when a file lands; rules that
-    depend on color codes follow the codes resolved over every file landed so
-    far, so each batch re-derives the log for the landed files and publishes
-    it as the batch's version.
+    A batch checks its own files' products and adds their issues; a file that
+    lands again replaces its own. Issues of other files stay as they are: no
+    rule asks which code a color has, only whether it has one, and a color that
+    the dictionary doesn't know gets one in the batch that brings it.
     """
     ensure_checkpoint_dir(spark)
-    seen_root = f"{out_dir}/landed"
 
-    def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        landed = _landed_so_far(spark, seen_root, batch, batch_id)
-        return _LandedRun(spark, landing_dir, landed).validation
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        run = LandedRun(spark, landing_dir, batch)
+        write_batch(run.validation, batch_id, f"{out_dir}/issues")
+        write_batch(run.landed.select("file_id"), batch_id, f"{out_dir}/landed")
 
-    _drain(
-        read_stream(spark, landing_dir, "price_files").writeStream.foreachBatch(
-            _versioned_batch_writer(f"{out_dir}/issues", build)
-        ),
-        f"{out_dir}/checkpoint",
-    )
-    return _latest(spark, f"{out_dir}/issues")
+    source = read_stream(spark, landing_dir, "price_files", files_per_batch)
+    _drain(source.writeStream.foreachBatch(handle), f"{out_dir}/checkpoint")
+    issues = read_batches(spark, f"{out_dir}/issues", ISSUES)
+    return last_landing(issues, read_batches(spark, f"{out_dir}/landed", "file_id long"))
 
 
 def stream_validation_issues(spark, landing_dir):
     return run_validation_stream(spark, landing_dir, new_run_dir(spark, "stream_validation_issues"))
 
 
-def run_catalog_refresh(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+def run_catalog_refresh(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Republish the catalog as price lists land, carrying the dictionary across batches.
 
-    Each batch resolves the landed files against the newest dictionary
-    generation (written by earlier batches), writes a new generation when
-    colors are new, then publishes a new catalog version.
+    A batch extracts and resolves its own files against the newest dictionary
+    generation and saves the codes of new colors in the next one. Only then it
+    publishes a new catalog version: the products of all batches, as they were
+    resolved when they landed, in catalog order. New variants get the code under
+    which the dictionary stores them, so later batches give the same one.
     """
     ensure_checkpoint_dir(spark)
-    seen_root = f"{out_dir}/landed"
     store = f"{out_dir}/dictionary"
-    tables = jobs.Tables(spark, landing_dir)
+    tables = Tables(spark, landing_dir)
+    products = f"{out_dir}/products"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = _landed_so_far(spark, seen_root, batch, batch_id)
         current = jobs.read_dictionary(spark, tables, store)
-        run = _LandedRun(spark, landing_dir, landed, entries=current, quarantine_formula_failures=True)
-        book_latest = tables.color_book.agg(F.max("generation")).first()[0]
-        jobs.append_generation(spark, current, run.dictionary_entries, store, at_least=(book_latest or 0) + 1)
-        from facetflow.operators import catalog
-
-        catalog.write_catalog(catalog.sort_catalog(run.enriched), f"{out_dir}/catalog")
-
-    _drain(read_stream(spark, landing_dir, "price_files").writeStream.foreachBatch(handle), f"{out_dir}/checkpoint")
-    from facetflow.operators import catalog
-
+        run = LandedRun(spark, landing_dir, batch, entries=current, quarantine_formula_failures=True, pad_variants=True)
+        write_batch(run.enriched.select(ENRICHED_COLUMNS), batch_id, products)
+        write_batch(run.landed.select("file_id"), batch_id, f"{out_dir}/landed")
+        jobs.save_new_colors(run, current, store)
+        landed = read_batches(spark, f"{out_dir}/landed", "file_id long", batch_id)
+        everything = last_landing(read_batches(spark, products, run.enriched.select(ENRICHED_COLUMNS).schema, batch_id), landed)
+        catalog.write_catalog(catalog.sort_catalog(everything), f"{out_dir}/catalog")
+
+    source = read_stream(spark, landing_dir, "price_files", files_per_batch)
+    _drain(source.writeStream.foreachBatch(handle), f"{out_dir}/checkpoint")
     return catalog.read_catalog(spark, f"{out_dir}/catalog")
 
 
