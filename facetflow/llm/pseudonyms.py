@@ -21,10 +21,16 @@ from facetflow.llm.permutation import permute, round_keys
 
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
-#: What may be personal data; a candidate counts only if the check of its kind accepts it.
+#: Mail addresses are found by their @ and host. The name before it is read backwards, so long unbroken text is passed once.
+MAIL_HOST = re.compile(r"@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
+MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+
+#: The mail standard allows 64 characters, but where a space is missing other text runs into the name.
+LONGEST_NAME = 1000
+
+#: What else may be personal data; a candidate counts only if the check of its kind accepts it.
 CANDIDATE = re.compile(
-    r"""(?P<email>[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
-    |(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)
+    r"""(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)
     |(?<!\w)(?P<account>[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]){11,30})(?!\w)
     |(?<![\w.])(?P<date>\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4})(?![\w]|\.\d)
     |(?<![\w-])(?P<social>\d{3}-\d{2}-\d{4})(?![\w-])
@@ -42,6 +48,8 @@ WRITTEN_CARD = re.compile(
     re.VERBOSE,
 )
 WORD = re.compile(r"\w+")
+#: The one form of phone number that more digits can follow as if all were a card number.
+SHORT_PHONE = re.compile(r"\d{3}-\d{3}-\d{4}(?!\w)")
 SLASHED = re.compile(r"(?<![\w.])\d{1,2}/\d{1,2}/\d{4}(?![\w]|\.\d)")
 
 
@@ -72,12 +80,24 @@ def has_day_first(text: str) -> bool:
     return (False, True) in found and (True, False) not in found
 
 
+def next_mail(text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the first mail address from `at` on; its name is at most `LONGEST_NAME` characters."""
+    for m in MAIL_HOST.finditer(text, at):
+        start = m.start()
+        while start > max(at, m.start() - LONGEST_NAME) and text[start - 1] in MAIL_NAME:
+            start -= 1
+        if start < m.start():
+            return start, m.end()
+    return None
+
+
 class Pseudonyms:
     """Pseudonyms under one key."""
 
     def __init__(self, key: str):
         self.key = key
         self.day_first = False  # in the text at hand
+        self.tried = 0  # up to here, every word was tried as the start of a card number
 
     def number(self, kind: str, value: int, n: int) -> int:
         return int(permute(np.array([value], np.uint64), n, round_keys(f"{self.key}/{kind}"))[0])
@@ -155,7 +175,10 @@ class Pseudonyms:
 
     def written_card(self, m: re.Match) -> tuple[int, int, str, str] | None:
         """The first valid card number in its usual form that begins inside a candidate."""
-        for first in WORD.finditer(m.string, *m.span()):
+        for first in WORD.finditer(m.string, max(m.start(), self.tried), m.end()):
+            self.tried = first.end()
+            if first.end() - first.start() < 4:  # no written form begins with fewer digits
+                continue
             words = WORD.finditer(m.string, first.start(), first.start() + 23)  # 19 digits in five groups
             for end in reversed([x.end() for x in words]):
                 value = m.string[first.start() : end]
@@ -173,7 +196,9 @@ class Pseudonyms:
             return found
         if (kind != "card" or whole) and (out := getattr(self, kind)(m[0])) is not None:
             return *m.span(), kind, out
-        if kind in ("account", "card"):
+        if kind == "card" and (part := SHORT_PHONE.match(m.string, m.start(), m.end())):
+            return *part.span(), "phone", self.phone(part[0])
+        if kind == "account":
             for end in reversed([x.end() for x in WORD.finditer(m.string, *m.span())][:-1]):
                 part = CANDIDATE.fullmatch(m.string, m.start(), end)
                 if part and part.lastgroup in ("account", "phone") and (out := getattr(self, part.lastgroup)(part[0])) is not None:
@@ -184,10 +209,16 @@ class Pseudonyms:
         """The text with pseudonyms, and the kind of each value replaced."""
         kinds: list[str] = []
         parts: list[str] = []
-        at = done = refused = 0
+        at = done = refused = self.tried = 0
         self.day_first = "/" in text and has_day_first(text)
-        while m := CANDIDATE.search(text, at):
-            if found := self.read(m, m.start() >= refused):
+        m, mail = CANDIDATE.search(text), next_mail(text, 0)
+        while m or mail:
+            if mail and (not m or mail[0] <= m.start()):
+                start, at = mail
+                parts += [text[done:start], self.email(text[start:at])]
+                kinds.append("email")
+                done = at
+            elif found := self.read(m, m.start() >= refused):
                 start, at, kind, new = found
                 parts += [text[done:start], new]
                 kinds.append(kind)
@@ -195,6 +226,10 @@ class Pseudonyms:
             else:  # a value may begin at the next word
                 refused = m.end() if m.start() >= refused else refused
                 at = WORD.search(text, m.start()).end()
+            if m and m.start() < at:
+                m = CANDIDATE.search(text, at)
+            if mail and mail[0] < at:
+                mail = next_mail(text, at)
         return "".join([*parts, text[done:]]), kinds
 
 

@@ -4,6 +4,7 @@ All texts, personal data and licence mentions here are made up for the tests.
 """
 
 import re
+import time
 from base64 import b64encode
 from collections import Counter
 from hashlib import sha256
@@ -75,6 +76,17 @@ def test_equal_spans_have_equal_hashes():
     assert a == b == c != d
 
 
+@pytest.mark.parametrize("unit", ["a1", "7", "0f3a9Bc", "a.b%+", "x@", "1.2.3.", "AB12"])
+def test_long_unbroken_text_is_read_quickly(unit):
+    """Made-up encoded data of a million characters, with and without a mail address at its end."""
+    for end in ("", "@made-up.example"):
+        text = unit * (1_000_000 // len(unit)) + end
+        started = time.perf_counter()
+        _, kinds = pseudonyms.Pseudonyms("key").replace(text)
+        assert time.perf_counter() - started < 5
+        assert ("email" in kinds) == bool(end and unit != "x@")
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 1000, 4097])
 def test_permutation_is_one_to_one_and_reversible(n):
     out = permute(np.arange(n), n, round_keys("key"))
