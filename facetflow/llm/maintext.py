@@ -138,10 +138,12 @@ class Labeller:
 
     @classmethod
     def train(cls, pages: list[list[Block]], steps: int = 260, batch: int = 32, seed: int = 7) -> Labeller | None:
-        """Fit on pages whose containers tell main text from the rest; None if no page does."""
+        """Fit on pages whose containers tell main text from the rest, and on those that mark no main text.
+
+        None if all pages are empty.
+        """
         draw, model = random.Random(seed), cls(seed)
-        pages = [[b for b in page if own_label(b.path) is not None] for page in pages]
-        pages = [page for page in pages if len({own_label(b.path) for b in page}) == 2]
+        pages = [page for page in map(labelled, pages) if page]
         if not pages:
             return None
         moments = [(np.zeros_like(w), np.zeros_like(w)) for w in model.weights]
@@ -157,13 +159,24 @@ class Labeller:
         return model
 
 
-def varied(page: list[Block], draw: random.Random) -> list[tuple[Block, int]]:
+def labelled(page: list[Block]) -> list[tuple[Block, int]]:
+    """The blocks of a page that can be learnt from, with 1 for main text and 0 for the rest.
+
+    Where containers don't tell both apart, everything counts as main text that
+    neither stands in an unwanted container nor consists of links.
+    """
+    labels = [own_label(b.path) for b in page]
+    if {0, 1} <= set(labels):
+        return [(b, label) for b, label in zip(page, labels, strict=True) if label is not None]
+    return [(b, int(label != 0 and b.linked < 0.5)) for b, label in zip(page, labels, strict=True)]
+
+
+def varied(page: list[tuple[Block, int]], draw: random.Random) -> list[tuple[Block, int]]:
     """The blocks of a page with their labels, at times with other containers and further unwanted blocks."""
     rename: dict[str, list[str]] = {}
     main = draw.choice(MAIN)
     changed, out = draw.random() < 0.6, []
-    for b in page:
-        label = own_label(b.path)
+    for b, label in page:
         if changed:
             path: list[str] = []
             for x in b.path:
@@ -182,7 +195,7 @@ def varied(page: list[Block], draw: random.Random) -> list[tuple[Block, int]]:
 def extract(pages: DataFrame, model: Labeller | None, html: str = "html", keep: list[str] | None = None) -> DataFrame:
     """`pages` with `text`, the blocks of main text joined by line breaks, and `n_chars`, its length.
 
-    A null or empty page, one without text and any page without a model give an empty text.
+    A null or empty page and one without text give an empty text, as does any page without a model.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 

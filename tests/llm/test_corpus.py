@@ -387,3 +387,17 @@ def test_fingerprints(docs, texts):
         ends = fingerprints.phrase_ends(text)
         assert ends == sorted(set(ends))
         assert (ends or [0])[-1] == len(text)
+
+
+def test_pages_without_marked_containers_keep_their_text():
+    """Made-up pages: paragraphs alone, and the same with a menu."""
+    draw = np.random.default_rng(5)
+    body = [[f"{words(draw, int(n))}." for n in draw.integers(5, 50, draw.integers(1, 8))] for _ in range(120)]
+    menu = "<ul class='menu'><li><a href='x'>Home</a></li><li><a href='y'>News</a></li></ul>"
+    plain = ["<html><body>" + "".join(f"<p>{x}</p>" for x in page) + "</body></html>" for page in body]
+    model = maintext.Labeller.train([blocks(x) for x in plain])
+    for page, want in zip(plain, body, strict=True):
+        for html in (page, page.replace("<body>", f"<body>{menu}")):
+            found = blocks(html)
+            kept = model.scores(maintext.features([found]), np.array([len(found)])) > 0.5
+            assert [b.text for b, k in zip(found, kept, strict=True) if k] == want
