@@ -8,7 +8,7 @@ what the one before it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetflow.llm.decontamination import Phrases, match_benchmark
@@ -19,11 +19,23 @@ from facetflow.llm.ordering import stored
 from facetflow.llm.sequences import materialize
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The texts, next to all other columns as one, so that results can't take the name of any of them."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"), "text")
+
+
+def unpacked(docs: DataFrame) -> dict[str, Column]:
+    """The columns of `docs` again, from the packed table."""
+    return {c: (F.col("text") if c == "text" else F.col(f"document.`{c}`")).alias(c) for c in docs.columns}
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents in no language (null, empty or without a letter) and fills in missing labels."""
     model = LanguageFilter.fit(sample_languages(docs, "text", "lang", F.col("doc_id"), 1500))
-    found = identify(docs, model).filter(F.col("text").rlike(r"\p{L}") if not model.languages else F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred")))).select(docs.columns)
+    known = F.col("lang_pred") != UNDETERMINED
+    found = identify(packed(docs), model).filter(known if model.languages else F.col("text").rlike(r"\p{L}"))
+    lang = F.coalesce("document.lang", F.when(known, F.col("lang_pred"))).alias("lang")
+    return found.select(*(unpacked(docs) | {"lang": lang}).values())
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +50,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     count only in documents of which one such item makes up half or more.
     """
     phrases = Phrases.of(spark.read.parquet(f"{folder}/benchmark.parquet"), "item_id", "text")
-    return match_benchmark(docs, phrases).filter("longest = 0 or longest < 8 and 2 * longest < n_words").select(docs.columns)
+    found = match_benchmark(packed(docs), phrases).filter("longest = 0 or longest < 8 and 2 * longest < n_words")
+    return found.select(*unpacked(docs).values())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
