@@ -8,7 +8,7 @@ per-SKU partial results cross a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetflow.functions.text import DECIMAL, clean_text, is_formula, strip_ws, text_to_decimal
@@ -37,25 +37,21 @@ def _number_cell_value(cell: Column) -> Column:
     return F.when(cell.getField("kind") == "number", text_to_decimal(strip_ws(cell.getField("text"))))
 
 
-def audit_counters(rows: DataFrame) -> list[Column]:
-    empty = lambda i: F.count_if(is_empty_cell(_cell(i)))
+def row_problems() -> dict[str, Column]:
+    """What can be wrong with a single row, and whether it is."""
     qty = _cell(QUANTITY)
-    formula_qty = ~is_empty_cell(qty) & (
-        F.coalesce(is_formula(qty), F.lit(False)) | F.coalesce(qty.getField("text").startswith("="), F.lit(False))
-    )
-    return [
-        F.count(F.lit(1)).alias("rows"),
-        empty(SKU).alias("empty_sku"),
-        empty(NAME).alias("empty_name"),
-        empty(PRICE).alias("empty_price"),
-        empty(QUANTITY).alias("empty_quantity"),
-        empty(SHAPE).alias("empty_shape"),
-        empty(FIXATION).alias("empty_fixation"),
-        empty(CUT).alias("empty_cut"),
-        F.count_if(F.coalesce(_number_cell_value(_cell(PRICE)) < 0, F.lit(False))).alias("negative_price"),
-        F.count_if(F.coalesce(_number_cell_value(_cell(QUANTITY)) < 0, F.lit(False))).alias("negative_quantity"),
-        F.count_if(formula_qty).alias("formula_quantity"),
-    ]
+    formula = F.coalesce(is_formula(qty), F.lit(False)) | F.coalesce(qty.getField("text").startswith("="), F.lit(False))
+    places = {"sku": SKU, "name": NAME, "price": PRICE, "quantity": QUANTITY, "shape": SHAPE, "fixation": FIXATION, "cut": CUT}
+    return {
+        **{f"empty_{name}": is_empty_cell(_cell(i)) for name, i in places.items()},
+        "negative_price": F.coalesce(_number_cell_value(_cell(PRICE)) < 0, F.lit(False)),
+        "negative_quantity": F.coalesce(_number_cell_value(qty) < 0, F.lit(False)),
+        "formula_quantity": ~is_empty_cell(qty) & formula,
+    }
+
+
+def audit_counters(rows: DataFrame) -> list[Column]:
+    return [F.count(F.lit(1)).alias("rows"), *[F.count_if(found).alias(name) for name, found in row_problems().items()]]
 
 
 COUNTER_COLUMNS = [
@@ -138,6 +134,55 @@ def problem_rows(catalog_sheet: DataFrame) -> DataFrame:
     return audited_rows(catalog_sheet).select("export_file", "source_row", F.explode(problems).alias("problem"))
 
 
+# Problems that can keep an export from being imported. Shape, fixation and cut are left empty where a layout has none.
+THRESHOLD_PROBLEMS = [
+    "empty_sku", "empty_name", "empty_price", "empty_quantity", "negative_price", "negative_quantity", "formula_quantity", "duplicate_sku"
+]
+
+
+def check_thresholds(catalog_sheet: DataFrame, permitted: float = 0.01, exceptions: dict[tuple[str | None, str], float] | None = None) -> DataFrame:
+    """Share of faulty rows for each export, category and problem, held against the permitted one.
+
+    ``exceptions`` permits other shares for a (category, problem). A row counts as duplicate_sku
+    if its SKU stands further up in the same export already.
+    """
+    sku = clean_text(_cell(SKU).getField("text"))
+    # Rows without a SKU repeat nothing; each is a group of its own, so that they don't gather in one task.
+    same = Window.partitionBy("export_file", "sku", F.when(F.col("sku").isNull(), F.col("source_row"))).orderBy("source_row")
+    found = row_problems()
+    rows = audited_rows(catalog_sheet).select(
+        "export_file",
+        "source_row",
+        sku.alias("sku"),
+        clean_text(_cell(CATEGORY).getField("text")).alias("category"),
+        *[found[name].alias(name) for name in THRESHOLD_PROBLEMS[:-1]],
+    )
+    rows = rows.withColumn("duplicate_sku", F.row_number().over(same) > 1)
+    counts = rows.groupBy("export_file", "category").agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(name).alias(name) for name in THRESHOLD_PROBLEMS])
+    each = F.inline(F.array(*[F.struct(F.lit(name).alias("problem"), F.col(name).alias("faulty")) for name in THRESHOLD_PROBLEMS]))
+    limit = F.lit(permitted)
+    for (category, problem), share in (exceptions or {}).items():
+        limit = F.when(F.col("category").eqNullSafe(F.lit(category)) & (F.col("problem") == problem), share).otherwise(limit)
+    shares = counts.select("export_file", "category", "rows", each).withColumn("share", F.col("faulty") / F.col("rows"))
+    return shares.select("export_file", "category", "problem", "rows", "faulty", "share", (F.col("share") > limit).alias("exceeded"))
+
+
+def threshold_report(findings: DataFrame) -> DataFrame:
+    """The findings of each export as lines of Markdown (`line`), in order within each partition."""
+    shown = F.regexp_replace(F.coalesce("category", F.lit("(none)")), r"[|\r\n]+", " ")
+    verdict = F.when(F.col("exceeded"), "**exceeded**").otherwise("ok")
+    cells = [shown, F.col("problem"), F.col("faulty"), F.col("rows"), F.format_number(F.col("share") * 100, 2), verdict]
+    row = F.concat(F.lit("| "), F.concat_ws(" | ", *[c.cast("string") for c in cells]), F.lit(" |"))
+    body = findings.select("export_file", F.lit(1).alias("part"), "category", "problem", row.alias("line"))
+    answer = F.when(F.bool_or("exceeded"), "Do not import: some shares are exceeded.").otherwise("May be imported.")
+    head = ["\n| category | problem | faulty | rows | share, % | |", "| --- | --- | --- | --- | --- | --- |"]
+    title = F.concat_ws("\n", F.concat(F.lit("# "), F.col("export_file")), F.lit(""), F.col("answer"), *map(F.lit, head))
+    none = F.lit(None).cast("string")
+    heads = findings.groupBy("export_file").agg(answer.alias("answer")).select("export_file", F.lit(0).alias("part"), none.alias("category"), none.alias("problem"), title.alias("line"))
+    ordered = heads.unionByName(body).repartition("export_file").sortWithinPartitions("export_file", "part", "category", "problem")
+    return ordered.select("export_file", "line")
+
+
 def sku_price_conflicts(catalog_sheet: DataFrame) -> DataFrame:
     """SKUs offered at two or more distinct numeric prices across all exports."""
     priced = (

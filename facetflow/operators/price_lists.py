@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetflow.functions.text import DECIMAL, DECIMAL_ADD, clean_text
+from facetflow.functions.keys import color_keys
+from facetflow.functions.text import DECIMAL, DECIMAL_ADD, clean_text, code_display
 from facetflow.operators.inbox import price_list_kind, supplier_of
 from facetflow.operators.layouts import fitting_rows
 from facetflow.operators.routing import CONSOLIDATED_PREFIX, parser_for
@@ -79,6 +80,67 @@ def price_history(products: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+def offer_periods(history: DataFrame, lists: DataFrame) -> DataFrame:
+    """From when to when each SKU was offered at the same price (see price_history).
+
+    A list is valid until the next one of its supplier and kind. Successive lists with the
+    same two prices make one period; a list without the SKU, or with another price,
+    ends it. ``valid_to`` is NULL for what the newest list offers.
+    """
+    following = Window.partitionBy("supplier", "kind").orderBy(*LIST_ORDER)
+    numbered = lists.select(*LIST_KEY, F.row_number().over(following).alias("n"), F.lead("modified_at").over(following).alias("until"))
+    offers = history.withColumnRenamed("list_file", "source_file").join(numbered, LIST_KEY)
+    prices, successive = F.struct("min_price", "max_price"), Window.partitionBy("supplier", "kind", "sku").orderBy("n")
+    same = (F.lag("n").over(successive) == F.col("n") - 1) & (F.lag(prices).over(successive) == prices)
+    begins = F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1)
+    runs = offers.withColumn("begins", begins).withColumn("run", F.sum("begins").over(successive))
+    first = F.min_by(F.struct("file_id", F.col("source_file").alias("list_file"), "min_price", "max_price", F.col("modified_at").alias("valid_from")), "n")
+    periods = runs.groupBy("supplier", "kind", "sku", "run").agg(
+        first.alias("first"), F.max_by("until", "n").alias("valid_to"), F.count(F.lit(1)).alias("lists")
+    )
+    return periods.select("supplier", "kind", "sku", "first.*", "valid_to", "lists")
+
+
+def stock_differences(products: DataFrame) -> DataFrame:
+    """Products whose stated quantity isn't what was received minus what was sold.
+
+    Those without a quantity, or whose received or sold cell gives no number, can't be checked.
+    """
+    expected = _difference(F.col("received"), F.col("sold"))
+    return products.withColumn("difference", _difference(F.col("quantity"), expected)).filter("difference <> 0")
+
+
+def _article_key(text: Column) -> Column:
+    """Articles and SKUs compare without case, and with their code as the dictionary shows it."""
+    last = F.regexp_extract(text, r"([^/]*)$", 1)
+    start = F.regexp_extract(text, r"(?s)^(.*/)", 1)
+    return color_keys(F.when(text.contains("/"), F.concat(start, F.coalesce(code_display(last), last))).otherwise(text)).getField("simple_key")
+
+
+def stock_feed(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Price and stock of every article in the dictionary; articles that nobody offers have no stock.
+
+    Offers with a negative price or quantity don't count. Of articles that compare equal only the last entry stays,
+    and of several offers the last one's price.
+    """
+    articles = entries.filter("article is not null").select("article", "entry_order", _article_key(F.col("article")).alias("key"))
+    articles = articles.groupBy("key").agg(F.max_by("article", "entry_order").alias("article"))
+    offers = catalog.withColumn("sku", clean_text("sku")).filter("sku is not null and coalesce(price, 0) >= 0 and coalesce(quantity, 0) >= 0")
+    priced = F.when(F.col("price").isNotNull(), F.col("catalog_row"))
+    by_sku = offers.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("offers"), F.sum("quantity").alias("quantity"), F.max(F.struct(priced.alias("row"), "price")).alias("last")
+    )
+    by_key = by_sku.withColumn("key", _article_key(F.col("sku"))).groupBy("key").agg(
+        F.sum("offers").alias("offers"), F.sum("quantity").alias("quantity"), F.max("last").alias("last")
+    )
+    return articles.join(by_key, "key", "left").select(
+        "article",
+        F.coalesce("offers", F.lit(0)).cast("long").alias("offers"),
+        F.col("last.price").alias("price"),
+        F.coalesce("quantity", F.lit(0)).cast(DECIMAL).alias("quantity"),
+    )
+
+
 COMPARED = ["name", "price", "quantity", "category"]
 
 

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetflow.functions.text import code_display
 from facetflow.operators import catalog, codes, dictionary, enrich, layouts, price_lists, quality, routing
 from facetflow.operators.common import written_stage
 from facetflow.sources.tables import Tables
@@ -25,7 +26,8 @@ class CatalogRun:
     by default the newest generation of the landing folder's color book is used.
     ``quarantine_formula_failures`` also withholds files in which a formula
     divides by zero, as a full build must. ``pad_variants`` gives new variants
-    the code under which the dictionary will store them.
+    the code under which the dictionary will store them. ``stock`` adds to the
+    products the numbers received and sold.
     """
 
     def __init__(
@@ -36,6 +38,7 @@ class CatalogRun:
         quarantine_formula_failures: bool = False,
         materialize: bool = True,
         pad_variants: bool = False,
+        stock: bool = False,
     ):
         self.spark = spark
         self.tables = Tables(spark, landing_dir)
@@ -43,6 +46,7 @@ class CatalogRun:
         self.quarantine_formula_failures = quarantine_formula_failures
         self.materialize = materialize
         self.pad_variants = pad_variants
+        self.stock = stock
 
     # --- inputs -------------------------------------------------------------
 
@@ -86,7 +90,7 @@ class CatalogRun:
     @cached_property
     def all_products(self) -> DataFrame:
         """Products of every readable routed file, with the formula failure flag."""
-        df = layouts.extract_products(self.price_files, self.raw_rows, keep_fails=True)
+        df = layouts.extract_products(self.price_files, self.raw_rows, keep_fails=True, stock=self.stock)
         return written_stage(df) if self.materialize else df
 
     @cached_property
@@ -166,6 +170,10 @@ class CatalogRun:
         return again
 
 
+# Product columns that only a run with ``stock`` has.
+STOCK_COLUMNS = ["received", "sold"]
+
+
 class PriceListRun(CatalogRun):
     """A build over price lists: landed ones, and mapped sheets of consolidated workbooks.
 
@@ -192,7 +200,7 @@ class PriceListRun(CatalogRun):
     @cached_property
     def products(self) -> DataFrame:
         kept = self.all_products.join(self.failing_lists, price_lists.LIST_KEY, "left_anti")
-        return kept.select(*layouts.PRODUCT_COLUMNS)
+        return kept.select(*layouts.PRODUCT_COLUMNS, *(STOCK_COLUMNS if self.stock else []))
 
     @cached_property
     def enriched_lists(self) -> DataFrame:
@@ -203,6 +211,36 @@ class PriceListRun(CatalogRun):
     def newest(self) -> DataFrame:
         return written_stage(price_lists.newest_lists(self.lists))
 
+    @cached_property
+    def drafted(self) -> DataFrame:
+        """The newest lists' products before new colors are approved: these have no code."""
+        current = self.looked_up.join(self.newest.select(*price_lists.LIST_KEY), price_lists.LIST_KEY)
+        return enrich.enrich(codes.drafted_codes(current))
+
+    @cached_property
+    def stabilized(self) -> DataFrame:
+        """Enriched products whose new codes have the form in which the dictionary stores them; ``plain_sku`` is the SKU without."""
+        new = F.col("code_source") == "allocated"
+        stored = self.resolved.withColumn("plain_sku", enrich.sku_column())
+        return enrich.enrich(stored.withColumn("color_code", F.when(new, code_display(F.col("color_code"))).otherwise(F.col("color_code"))))
+
+    def recovered(self, faceted_at: layouts.FacetedColumns, sewon_at: layouts.SewonColumns) -> DataFrame:
+        """Enriched products of files whose name leads to no layout, read in the one that their rows fit.
+
+        Colors keep the codes that the dictionary or the list itself has for them.
+        """
+        rows = self.tables.raw("sheet_rows")
+        skipped = price_lists.skipped_files(self.price_files, rows, self.all_lists, self.failing_lists, self.products)
+        unrouted = written_stage(skipped.filter("reason = 'unrouted' and fits is not null").select("file_id", "fits"))
+        found = None
+        for layout in (routing.FACETED, routing.SEWON):
+            files = unrouted.filter(F.col("fits") == layout).select("file_id")
+            products = layouts.extract_as(rows.join(files, "file_id", "left_semi"), layout, faceted_at, sewon_at)
+            found = products if found is None else found.unionByName(products)
+        found = written_stage(found)
+        found = found.join(found.filter("formula_fails").select("file_id").distinct(), "file_id", "left_anti").drop("formula_fails")
+        return enrich.enrich(codes.resolve_codes(codes.with_lookups(found, self.simple_lookup, self.normalized_lookup), None))
+
     @cached_property
     def current_products(self) -> DataFrame:
         return self.enriched.join(self.newest.select(*price_lists.LIST_KEY, "supplier"), price_lists.LIST_KEY)

@@ -15,6 +15,7 @@ from facetflow.functions.keys import color_keys
 from facetflow.functions.text import clean_text, name_style, normalize_size, sku_style
 from facetflow.operators import audit, catalog, codes, color_matches, dictionary, enrich, inbox, layouts, price_lists, quality
 from facetflow.operators import reports, routing
+from facetflow.operators.common import written_stage
 from facetflow.plans import jobs
 from facetflow.plans.pipeline import CatalogRun, PriceListRun
 from facetflow.plans.workspace import ensure_checkpoint_dir, new_run_dir
@@ -386,6 +387,51 @@ def price_list_history(spark, landing_dir):
     return price_lists.price_history(run.enriched, run.lists)
 
 
+def offer_periods(spark, landing_dir):
+    """From when to when each supplier offered each SKU at which price."""
+    run = _lists(spark, landing_dir)
+    return price_lists.offer_periods(price_lists.price_history(run.enriched, run.lists), run.lists)
+
+
+def reconcile_stock(spark, landing_dir):
+    """Products whose stated stock differs from what was received minus what was sold."""
+    ensure_checkpoint_dir(spark)
+    found = price_lists.stock_differences(PriceListRun(spark, landing_dir, stock=True).enriched)
+    return found.select(*ROW_KEY, F.col("source_file").alias("list_file"), "sku", "received", "sold", "quantity", "difference")
+
+
+def draft_catalog(spark, landing_dir):
+    """The current lists priced before new colors are approved: these show by name, and no code is given or saved."""
+    products = _lists(spark, landing_dir).drafted
+    pending = F.col("simple_key").isNotNull() & F.col("color_code").isNull()
+    return catalog.number_catalog_rows(products.withColumn("pending", pending)).select(
+        "catalog_row", "file_id", F.col("source_file").alias("list_file"), "sheet_index", "source_row", *enrich.catalog_columns(), "pending"
+    )
+
+
+def stabilize_variant_skus(spark, landing_dir):
+    """Products whose new codes are those under which this run saves them, and the SKUs that this renames."""
+    run = _lists(spark, landing_dir)
+    jobs.save_new_colors(run, run.entries, f"{new_run_dir(spark, 'stable')}/dictionary")
+    renamed = F.when(~F.col("plain_sku").eqNullSafe(F.col("sku")), F.col("plain_sku"))
+    return run.stabilized.select(*ROW_KEY, F.col("source_file").alias("list_file"), "color", "color_code", "sku", renamed.alias("renamed_from"))
+
+
+def recover_unrouted_lists(spark, landing_dir, faceted_at=layouts.FACETED_COLUMNS, sewon_at=layouts.SEWON_COLUMNS):
+    """Products of files whose name matches no layout, read in the layout that their rows fit.
+
+    Other column positions can be given for each layout.
+    """
+    found = _lists(spark, landing_dir).recovered(faceted_at, sewon_at)
+    return found.select(*[c for c in enrich.ENRICHED_COLUMNS if c != "source_sheet"])
+
+
+def marketplace_stock_feed(spark, landing_dir):
+    """Current price and stock of every article in the color dictionary, for the marketplaces."""
+    run = _lists(spark, landing_dir)
+    return price_lists.stock_feed(run.entries, run.current_catalog)
+
+
 def catalog_import_delta(spark, landing_dir):
     """What the next import must carry: SKUs new, changed or gone since the exports so far."""
     run = _lists(spark, landing_dir)
@@ -464,6 +510,13 @@ def problem_rows(spark, landing_dir):
     return audit.problem_rows(_tables(spark, landing_dir).catalog_sheet)
 
 
+def check_export_thresholds(spark, landing_dir):
+    """Which exported catalogs have too many faulty rows to be imported; also written as a report for each export."""
+    findings = written_stage(audit.check_thresholds(_tables(spark, landing_dir).catalog_sheet))
+    audit.threshold_report(findings).write.partitionBy("export_file").text(f"{new_run_dir(spark, 'thresholds')}/reports")
+    return findings
+
+
 def sku_price_conflicts(spark, landing_dir):
     return audit.sku_price_conflicts(_tables(spark, landing_dir).catalog_sheet)
 
