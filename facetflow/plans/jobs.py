@@ -6,6 +6,8 @@ publishes, and returns the main result as a DataFrame read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from facetflow.operators import audit, catalog, dictionary, inbox, layouts, qual
 from facetflow.operators.common import written_stage
 from facetflow.plans.pipeline import CatalogRun, PriceListRun
 from facetflow.sources.tables import Tables
-from facetflow.sources.versioned import committed_versions, latest_path, next_path, version_path
+from facetflow.sources.versioned import VersionTakenError, claim_after, committed_versions, latest_path, next_path, version_path
 
 ISSUE_LOG_PREFIX = "run"
 
@@ -34,15 +36,17 @@ def read_dictionary(spark: SparkSession, tables: Tables, store: str) -> DataFram
 def append_generation(
     spark: SparkSession, current: DataFrame, new_entries: DataFrame, store: str, at_least: int = 1
 ) -> DataFrame:
-    """Write generation max+1: the current entries, then new entries whose key is absent.
+    """Write the generation after ``current``: its entries, then new entries whose key is absent.
 
     Returns the entries added. When nothing is new, nothing is written and the
-    result is empty, with the same columns.
+    result is empty, with the same columns. Raises VersionTakenError if another run
+    has written that generation meanwhile (see `with_saved_colors`).
     """
     fresh = written_stage(dictionary.absent_entries(current, new_entries))
     if fresh.isEmpty():
         return current.select("generation", "entry_order", "sheet_index", "source_row", *dictionary.ENTRY_FIELDS).limit(0)
-    gen, path = next_path(spark, store, "generation", at_least=at_least)
+    last = current.agg(F.max("generation")).head()[0] or 0
+    gen, path = claim_after(spark, store, "generation", max(last, at_least - 1))
     offset = dictionary.last_entry_order(current)
     snapshot = dictionary.next_snapshot(current, fresh, gen, offset)
     snapshot.write.mode("errorifexists").parquet(path)
@@ -55,6 +59,21 @@ def save_new_colors(run: CatalogRun, current: DataFrame, store: str) -> DataFram
     return append_generation(run.spark, current, run.dictionary_entries, store, at_least=(book_latest or 0) + 1)
 
 
+def with_saved_colors(spark: SparkSession, landing_dir: str, store: str, start: Callable[[DataFrame], CatalogRun]) -> tuple[CatalogRun, DataFrame]:
+    """A run (``start`` takes the dictionary) whose new colors are saved, and the entries added.
+
+    If another run saves a generation first, this one starts again from it, so
+    no color is lost and no code given twice.
+    """
+    while True:
+        current = written_stage(read_dictionary(spark, Tables(spark, landing_dir), store))
+        run = start(current)
+        try:
+            return run, save_new_colors(run, current, store)
+        except VersionTakenError:
+            continue
+
+
 # --- jobs ------------------------------------------------------------------------
 
 
@@ -97,10 +116,9 @@ def update_color_dictionary(spark: SparkSession, landing_dir: str, store: str) -
 
     Returns the entries added by this run (empty when nothing was new).
     """
-    t = Tables(spark, landing_dir)
-    current = read_dictionary(spark, t, store)
-    run = CatalogRun(spark, landing_dir, entries=current, quarantine_formula_failures=True)
-    return save_new_colors(run, current, store)
+    return with_saved_colors(
+        spark, landing_dir, store, lambda entries: CatalogRun(spark, landing_dir, entries=entries, quarantine_formula_failures=True)
+    )[1]
 
 
 def build_catalog(spark: SparkSession, landing_dir: str, out_dir: str, store: str | None = None) -> DataFrame:
@@ -111,10 +129,9 @@ def build_catalog(spark: SparkSession, landing_dir: str, out_dir: str, store: st
     back.
     """
     store = store or f"{out_dir}/dictionary"
-    t = Tables(spark, landing_dir)
-    current = read_dictionary(spark, t, store)
-    run = CatalogRun(spark, landing_dir, entries=current, quarantine_formula_failures=True)
-    save_new_colors(run, current, store)
+    run, _ = with_saved_colors(
+        spark, landing_dir, store, lambda entries: CatalogRun(spark, landing_dir, entries=entries, quarantine_formula_failures=True)
+    )
     sorted_catalog = catalog.sort_catalog(run.enriched)
     catalog.write_catalog(sorted_catalog, f"{out_dir}/catalog")
     write_issue_log(run.issues, f"{out_dir}/issues")
@@ -131,9 +148,8 @@ def publish_current_catalog(spark: SparkSession, landing_dir: str, out_dir: str,
     catalog as CSV for import, its rows with their origin, and the log of
     issues and of price lists left out. Returns the rows with their origin.
     """
-    current = read_dictionary(spark, Tables(spark, landing_dir), store or f"{out_dir}/dictionary")
-    run = PriceListRun(spark, landing_dir, entries=current)
-    save_new_colors(run, current, store or f"{out_dir}/dictionary")
+    store = store or f"{out_dir}/dictionary"
+    run, _ = with_saved_colors(spark, landing_dir, store, lambda entries: PriceListRun(spark, landing_dir, entries=entries))
     catalog.write_csv(run.current_catalog, f"{out_dir}/catalog_csv")
     write_issue_log(run.issues, f"{out_dir}/issues")
     _, path = next_path(spark, f"{out_dir}/rows", "version")

@@ -24,7 +24,7 @@ class CatalogRun:
 
     ``entries`` overrides the dictionary (typed entries of one generation);
     by default the newest generation of the landing folder's color book is used.
-    ``quarantine_formula_failures`` also withholds files in which a formula
+    ``quarantine_formula_failures`` also withholds price lists in which a formula
     divides by zero, as a full build must. ``pad_variants`` gives new variants
     the code under which the dictionary will store them. ``stock`` adds to the
     products the numbers received and sold.
@@ -94,14 +94,16 @@ class CatalogRun:
         return written_stage(df) if self.materialize else df
 
     @cached_property
-    def formula_failures(self) -> DataFrame:
+    def failing_lists(self) -> DataFrame:
+        """Price lists with a formula that divides by zero; a consolidated workbook can hold others."""
         # Taken from the same extracted rows, so formulas are evaluated once.
-        return (
-            self.all_products.filter(F.col("formula_fails"))
-            .select("file_id")
-            .distinct()
-            .select("file_id", F.lit("division by zero in a formula").alias("reason"))
-        )
+        return written_stage(self.all_products.filter("formula_fails").select(*price_lists.LIST_KEY).distinct())
+
+    @cached_property
+    def formula_failures(self) -> DataFrame:
+        """The failing lists that are whole files."""
+        files = self.failing_lists.join(self.price_files.select(*price_lists.LIST_KEY), price_lists.LIST_KEY)
+        return files.select("file_id", F.lit("division by zero in a formula").alias("reason"))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -112,7 +114,7 @@ class CatalogRun:
     def products(self) -> DataFrame:
         df = self.all_products
         if self.quarantine_formula_failures:
-            df = df.join(self.formula_failures.select("file_id"), "file_id", "left_anti")
+            df = df.join(self.failing_lists, price_lists.LIST_KEY, "left_anti")
         return df.select(*layouts.PRODUCT_COLUMNS)
 
     @cached_property
@@ -148,7 +150,11 @@ class CatalogRun:
 
     @cached_property
     def issues(self) -> DataFrame:
-        return quality.collect_issues(self.validation, self.quarantine, self.price_files)
+        issues = quality.collect_issues(self.validation, self.quarantine, self.price_files)
+        if self.quarantine_formula_failures:
+            parts = self.failing_lists.join(self.formula_failures, "file_id", "left_anti")
+            issues = issues.unionByName(quality.file_issues(parts, "error", "file_failed", F.lit("division by zero in a formula")))
+        return issues
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -185,10 +191,6 @@ class PriceListRun(CatalogRun):
     def raw_rows(self) -> DataFrame:
         return routing.with_split_sheets(self.tables.raw("sheet_rows"), self.tables.sheet_titles, only_mapped=True)
 
-    @cached_property
-    def failing_lists(self) -> DataFrame:
-        return written_stage(self.all_products.filter("formula_fails").select(*price_lists.LIST_KEY).distinct())
-
     @cached_property
     def all_lists(self) -> DataFrame:
         return price_lists.price_lists(self.price_files, self.tables.raw("sheet_rows"), self.tables.sheet_titles)

@@ -8,6 +8,10 @@ previous version, and nothing older is ever modified or removed.
 
 from __future__ import annotations
 
+import time
+from itertools import count
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -64,6 +68,39 @@ def latest_path(spark: SparkSession, root: str, prefix: str) -> str | None:
     return version_path(root, prefix, versions[-1]) if versions else None
 
 
+class VersionTakenError(Exception):
+    """Another writer has written the version that was to follow the one read."""
+
+
+def _create(fs, path) -> bool:
+    """Create an empty file; False if it exists, or another writer was faster."""
+    try:
+        return fs.createNewFile(path)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+
+
+def claim_after(spark: SparkSession, root: str, prefix: str, last: int, patience: float = 600) -> tuple[int, str]:
+    """Claim the version after ``last``, the newest that the caller has read.
+
+    Of several writers the shared file system lets one create the claim. The others wait
+    until that version is committed and get VersionTakenError: they have to read it and start
+    again. A claim not fulfilled within ``patience`` seconds counts as abandoned.
+    """
+    fs, p = _fs(spark, root)
+    for n in count(last + 1):
+        claim = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"_claims/{prefix}={n}")
+        if n not in all_versions(spark, root, prefix) and _create(fs, claim):
+            return n, version_path(root, prefix, n)
+        waited = time.monotonic() + patience
+        while time.monotonic() < waited:
+            if n in committed_versions(spark, root, prefix):
+                raise VersionTakenError(f"{prefix} {n}")
+            time.sleep(0.5)
+
+
 def next_path(spark: SparkSession, root: str, prefix: str, at_least: int = 1) -> tuple[int, str]:
     existing = all_versions(spark, root, prefix)
     n = max([at_least - 1, *existing]) + 1
