@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from facetflow.functions.keys import color_keys
 from facetflow.functions.text import clean_text, name_style, normalize_size, sku_style
-from facetflow.operators import audit, catalog, codes, color_matches, dictionary, enrich, inbox, layouts, price_lists, quality
+from facetflow.operators import audit, catalog, codes, color_matches, commerceml, dictionary, enrich, inbox, layouts, price_lists, quality
 from facetflow.operators import reports, routing
 from facetflow.operators.common import written_stage
 from facetflow.plans import jobs
@@ -432,6 +432,13 @@ def marketplace_stock_feed(spark, landing_dir):
     return price_lists.stock_feed(run.entries, run.current_catalog)
 
 
+def export_commerceml(spark, landing_dir):
+    """Writes the current catalog as CommerceML for the accounting package, one product per SKU, and reads it back."""
+    out = f"{new_run_dir(spark, 'commerceml')}/catalog"
+    commerceml.write_commerceml(written_stage(commerceml.last_per_sku(_lists(spark, landing_dir).current_catalog)), out)
+    return commerceml.read_commerceml(spark, out)
+
+
 def catalog_import_delta(spark, landing_dir):
     """What the next import must carry: SKUs new, changed or gone since the exports so far."""
     run = _lists(spark, landing_dir)
