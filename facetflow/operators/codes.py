@@ -13,6 +13,8 @@ few rounds of joins, one per level of 'AB' nesting.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,20 +74,22 @@ def needs_new_code(looked_up: DataFrame) -> Column:
     )
 
 
-def find_new_keys(looked_up: DataFrame) -> DataFrame:
+def find_new_keys(looked_up: DataFrame, after: Sequence[str] = ()) -> DataFrame:
     """One row per normalized key that no lookup and no row resolves.
 
-    The first product needing the key (in source order) supplies its values;
-    first_rank numbers keys by that first product.
+    The first product needing the key (in source order, after the columns of
+    ``after``, which are kept) supplies its values; first_rank numbers keys by
+    that first product.
     """
-    pos = F.struct(*SOURCE_ORDER)
+    order = [*after, *SOURCE_ORDER]
+    pos = F.struct(*order)
     firsts = (
         looked_up.filter(needs_new_code(looked_up))
         .groupBy("normalized_key")
         .agg(
             F.min_by(
                 F.struct(
-                    *SOURCE_ORDER,
+                    *order,
                     "color",
                     F.when(F.col("fixation") == "sew", F.col("shape")).otherwise(F.col("cut")).alias("cut_or_shape"),
                     "size",
@@ -96,8 +100,9 @@ def find_new_keys(looked_up: DataFrame) -> DataFrame:
         )
         .select("normalized_key", "first.*")
     )
-    ranked = global_row_number(firsts, [F.col(c) for c in SOURCE_ORDER], "first_rank")
+    ranked = global_row_number(firsts, [F.col(c) for c in order], "first_rank")
     return ranked.select(
+        *after,
         "normalized_key",
         "first_rank",
         "file_id",

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from facetflow.operators import audit, catalog, dictionary, inbox, layouts, quality, routing
+from facetflow.operators import audit, catalog, codes, dictionary, inbox, price_lists, quality, routing
 from facetflow.operators.common import written_stage
 from facetflow.plans.pipeline import CatalogRun, PriceListRun
 from facetflow.sources.tables import Tables
@@ -121,6 +121,32 @@ def update_color_dictionary(spark: SparkSession, landing_dir: str, store: str) -
     )[1]
 
 
+def rebuild_dictionary(
+    spark: SparkSession, landing_dir: str, store: str, above: int = codes.FIRST_FREE_CODE, suffix: str = codes.VARIANT_SUFFIX
+) -> DataFrame:
+    """The dictionary's generations again, from its base and the archived lists, as if a run had followed each day of landings.
+
+    One allocation over all days gives the codes that daily runs would: a color is new on the first
+    day that brings it, and numbers go on from day to day. Each day with new colors makes a
+    generation, written to ``store`` as a full snapshot. Returns the colors added.
+    """
+    tables = Tables(spark, landing_dir)
+    base = written_stage(dictionary.load_dictionary(tables.color_book.filter("generation = 0")))
+    run = PriceListRun(spark, landing_dir, entries=base)
+    day = F.to_date(F.to_utc_timestamp("landed_at", spark.conf.get("spark.sql.session.timeZone"))).alias("run_date")
+    dated = run.looked_up.join(run.lists.select(*price_lists.LIST_KEY, day), price_lists.LIST_KEY)
+    new_keys = written_stage(codes.find_new_keys(dated, ["run_date"]))
+    entries = codes.build_dictionary_entries(new_keys, codes.allocate_codes(new_keys, run.normalized_lookup, above, suffix))
+    # One row for each day with new colors.
+    days = new_keys.select("run_date").distinct().withColumn("generation", F.row_number().over(Window.orderBy("run_date")))
+    added = written_stage(entries.join(new_keys.select("normalized_key", "run_date"), "normalized_key").join(days, "run_date"))
+    last = dictionary.last_entry_order(base)
+    for generation in range(1, days.count() + 1):
+        snapshot = dictionary.next_snapshot(base, added.filter(F.col("generation") <= generation), generation, last)
+        snapshot.coalesce(1).write.parquet(version_path(store, "generation", generation))
+    return added.select("normalized_key", "generation", "run_date", "article", "color", "color_code")
+
+
 def build_catalog(spark: SparkSession, landing_dir: str, out_dir: str, store: str | None = None) -> DataFrame:
     """The whole run: dictionary generation, catalog, issue log, summary.
 

@@ -253,6 +253,11 @@ def parse_codes(spark, landing_dir):
     return dictionary.parse_codes(load_dictionary(spark, landing_dir))
 
 
+def rebuild_color_dictionary(spark, landing_dir):
+    """The colors that daily runs over the archived price lists would have added, and when."""
+    return jobs.rebuild_dictionary(spark, landing_dir, new_run_dir(spark, "rebuilt"))
+
+
 def dictionary_generation_diff(spark, landing_dir):
     t = _tables(spark, landing_dir)
     return dictionary.dictionary_generation_diff(dictionary.load_dictionary(t.color_book), t.color_book)

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import color_book, price_files, sheet_rows
 from facetflow.operators import inbox, layouts, quality
@@ -84,3 +85,23 @@ def test_first_layout_that_accepts_a_file_reads_it(spark, small):
     both = [("notes", lambda name: name.startswith("notes"), names), ("rest", lambda name: ~name.startswith("K9"), names)]
     got = layouts.apply_layouts(tables.price_files, tables.raw("sheet_rows"), both).collect()
     assert {(r["source_file"], r["parser_name"]) for r in got} == {("notes.xlsx", "notes"), ("16cut.xlsx", "rest"), ("12cut_hot.xlsx", "rest")}
+
+
+def test_rebuilt_dictionary_equals_runs_day_by_day(spark, tmp_path):
+    """The same lists, once rebuilt at a stroke and once landed one day after the other."""
+    days = [["Rose AB", "Opal"], ["opal ", "Topaz AB"], ["Rose"], ["Topaz", "Jet", "Opal AB AB", "Opal AB"]]
+    rows = {f"16cut_{9 - k}.xlsx": [("A", {3 + n: [c, "SS6", 1, 10, 5, 1, 4, None] for n, c in enumerate(colors)})] for k, colors in enumerate(days)}
+    landing = write_landing(spark, str(tmp_path / "in"), rows)
+    files = spark.read.parquet(f"{landing}/price_files.parquet").withColumn("landed_at", F.expr("landed_at + make_dt_interval(cast(file_id as int))"))
+    spark.createDataFrame(files.collect(), files.schema).write.mode("overwrite").parquet(f"{landing}/price_files.parquet")
+    got = {r["color"]: (r["generation"], r["color_code"]) for r in jobs.rebuild_dictionary(spark, landing, str(tmp_path / "rebuilt")).collect()}
+
+    store, want = str(tmp_path / "store"), {}
+    for k, (name, sheets) in enumerate(rows.items(), 1):
+        day = write_landing(spark, str(tmp_path / f"day{k}"), {name: sheets})
+        for r in jobs.update_color_dictionary(spark, day, store).collect():
+            want[r["color"]] = (r["generation"], r["color_code"])
+    assert got == want and len(got) == 7
+    tables = Tables(spark, landing)
+    both = [{(r["color"], r["color_code"]) for r in jobs.read_dictionary(spark, tables, str(tmp_path / x)).collect()} for x in ("rebuilt", "store")]
+    assert both[0] == both[1] and len(both[0]) == 8
