@@ -13,14 +13,13 @@ even with the most that later words can add, it stays below as many others as ar
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from facetflow.llm.bytetext import WORDLIKE, Texts, pieces
 from facetflow.llm.ordering import sized, stored
