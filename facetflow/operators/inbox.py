@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from facetflow.functions.text import DECIMAL, cell_number, clean_text, has_text, strip_ws, text_to_decimal
+from facetflow.functions.text import DECIMAL, cell_number, clean_text, has_text
 from facetflow.operators.common import global_row_number
 from facetflow.operators.quality import positions_per_file
 from facetflow.operators.routing import parser_for

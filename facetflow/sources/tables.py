@@ -7,7 +7,6 @@ drifts from the expected layout fails loudly instead of silently changing types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CELL = T.StructType(

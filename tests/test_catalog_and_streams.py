@@ -1,6 +1,5 @@
 """Catalog numbering, late files and streaming restarts on the smallest landing folder."""
 
-from pyspark.sql import functions as F
 
 from facetflow.operators import catalog, inbox
 from facetflow.plans import queries

@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from builders import price_files, sheet_rows
 from facetflow.operators import layouts
