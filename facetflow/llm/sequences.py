@@ -1,30 +1,35 @@
 """Token sequences in training order, as shards that can be read from any point.
 
-Documents are tokenized and packed into sequences of equal length. A keyed
-permutation of the numbers of all sequences gives each its slot in the
-training order, so the order is random, known from the key alone, and needs no
-shuffle buffer. Shard k holds slots k * per_shard and up, each in `length * 2`
-bytes, in order: a reader that stopped at some slot goes on from there.
+Documents are tokenized and packed into sequences of equal length. Each
+sequence has a number, made of its input partition and its count there, and a
+keyed permutation sends the number to a place. The sequences in the order of
+their places are the training order: random, and without a shuffle buffer.
+
+Each range of places is one shard: a file of token ids, 16 bits each and
+`length` of them to a sequence, with nothing in between. A reader that stopped
+at some slot goes on from that byte.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetflow.llm.bytetext import pieces
 from facetflow.llm.ordering import stored
 from facetflow.llm.permutation import permute, round_keys
+from facetflow.plans.workspace import new_run_dir
 
 #: How the vocabulary's texts are split before merging. The second form, which is much
 #: faster, gives the same result for texts without two white-space characters in a row.
@@ -32,7 +37,11 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SPLIT_SINGLE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 DOUBLE_SPACE = re.compile(r"\s\s")
 
-PACKED = "part int, number long, n_tokens int, doc_ids array<long>, tokens binary"
+#: Sequences that one input partition can hold, and the places for those of a million partitions.
+NUMBERS, PLACES = 10**9, 10**15
+
+PACKED = "place long, n_tokens int, doc_ids array<long>, tokens binary"
+WRITTEN = "shard int, row long, file string, offset long, n_tokens int, doc_ids array<long>"
 
 
 @lru_cache(maxsize=1)
@@ -45,15 +54,15 @@ def _encoders(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding, int]:
     return careful, fast, end
 
 
-def pack(docs: DataFrame, ranks: bytes, length: int) -> DataFrame:
-    """Texts as token ids, one after the other, cut into sequences of `length`.
+def pack(docs: DataFrame, ranks: bytes, length: int, key: str) -> DataFrame:
+    """Texts as token ids, one after the other, cut into sequences of `length`, each with its place.
 
     Each document ends with the id that follows the vocabulary. A sequence may
     hold parts of several documents (`doc_ids`, in order). Only the last one of
     a partition can be short; it is filled up with the end id. Null and empty
     texts are left out, as they have no tokens.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared, keys = docs.sparkSession.sparkContext.broadcast(ranks), round_keys(key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         careful, fast, end = _encoders(shared.value)
@@ -64,9 +73,10 @@ def pack(docs: DataFrame, ranks: bytes, length: int) -> DataFrame:
         def rows(n: int, filled: int) -> pa.RecordBatch:
             cut, own = rest[: n * length].reshape(n, length), owners[: n * length].reshape(n, length)
             names = [[ids[i] for i in dict.fromkeys(x.tolist()) if i >= 0] for x in own]
+            places = permute(part * NUMBERS + np.arange(number, number + n), PLACES, keys).astype(np.int64)
             return pa.RecordBatch.from_arrays(
-                [pa.array([part] * n, pa.int32()), pa.array(np.arange(number, number + n)), pa.array([length] * (n - 1) + [filled], pa.int32()), pa.array(names, pa.list_(pa.int64())), pa.array([x.astype("<u2").tobytes() for x in cut], pa.binary())],
-                names=["part", "number", "n_tokens", "doc_ids", "tokens"],
+                [pa.array(places), pa.array([length] * (n - 1) + [filled], pa.int32()), pa.array(names, pa.list_(pa.int64())), pa.array([x.astype("<u2").tobytes() for x in cut], pa.binary())],
+                names=["place", "n_tokens", "doc_ids", "tokens"],
             )
 
         for batch in pieces(batches, "text"):
@@ -94,42 +104,74 @@ def pack(docs: DataFrame, ranks: bytes, length: int) -> DataFrame:
     return docs.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(run, PACKED)
 
 
-def training_order(packed: DataFrame, key: str, per_shard: int) -> DataFrame:
-    """Packed sequences with their `slot`, `shard` and `offset` (bytes into the shard), in this order.
+def write_shards(packed: DataFrame, folder: str, shards: int) -> DataFrame:
+    """Writes each range of places as one file of `folder`; returns where each sequence stands.
 
-    Each partition of the result is one shard.
+    Every attempt of a task writes a file of its own, and the rows that Spark
+    keeps name the file of the attempt that succeeded. So a task that is lost
+    and runs again does no harm. Files that no row names can be deleted.
     """
-    counts = packed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))  # one row for each partition
-    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    firsts = counts.select("part", F.coalesce(before, F.lit(0)).alias("first"))
-    total = counts.agg(F.sum("n")).head()[0] or 0
-    keys = round_keys(key)
-
-    @F.pandas_udf("long")
-    def slot(number: pd.Series) -> pd.Series:
-        return pd.Series(permute(number.to_numpy(), total, keys).astype(np.int64))
 
-    placed = packed.join(F.broadcast(firsts), "part").withColumn("slot", slot(F.col("first") + F.col("number")))
-    placed = placed.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
-    placed = placed.withColumn("offset", F.col("slot") % per_shard * F.octet_length("tokens"))
-    placed = placed.select("shard", "slot", "offset", "n_tokens", "doc_ids", "tokens")
-    return placed.repartitionById(max(1, -(-total // per_shard)), F.col("shard")).sortWithinPartitions("slot")
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(folder)
+        files.create_dir(root, recursive=True)
+        name, row, out = f"{uuid.uuid4().hex}.tokens", 0, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            out = out or files.open_output_stream(f"{root}/{name}")
+            offset = out.tell()
+            sequences = batch.column("tokens").to_pylist()
+            out.write(b"".join(sequences))
+            rows = np.arange(len(sequences))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("shard"), pa.array(row + rows), pa.array([f"{folder}/{name}"] * len(rows)), pa.array(offset + rows * len(sequences[0])), batch.column("n_tokens"), batch.column("doc_ids")],
+                names=["shard", "row", "file", "offset", "n_tokens", "doc_ids"],
+            )
+            row += len(rows)
+        if out:
+            out.close()
 
+    placed = packed.withColumn("shard", F.expr(f"cast(place div {-(-PLACES // shards)} as int)"))
+    return placed.repartitionById(shards, F.col("shard")).sortWithinPartitions("place").mapInArrow(write, WRITTEN)
 
-def read_from(spark: SparkSession, path: str, slot: int) -> DataFrame:
-    """The written sequences from `slot` on; files of earlier shards are skipped by their statistics."""
-    return spark.read.parquet(path).filter(F.col("slot") >= slot).orderBy("slot")
 
+def materialize(
+    docs: DataFrame, vocabulary: str | None = None, length: int = 2048, key: str = "order-1", shards: int | None = None, folder: str | None = None
+) -> DataFrame:
+    """Writes all documents as token sequences in training order and returns the index of the shards.
 
-def materialize(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, key: str = "order-1", per_shard: int = 1024) -> DataFrame:
-    """All documents as token sequences in training order.
+    One row for each sequence: its `slot` in the training order (from 0, without
+    gaps), `shard`, `file`, `offset` (bytes into the file), `n_tokens` (without
+    the filling at the end) and `doc_ids`. `vocabulary` is a file of merge ranks;
+    by default byte_bpe_50k.tiktoken in the folder that the environment variable
+    TOKENIZER_DIR names. `shards` is by default the session's number of shuffle
+    partitions, and `folder` a new one in the shared storage.
 
-    `vocabulary` is a file of merge ranks; by default byte_bpe_50k.tiktoken in
-    the folder that the environment variable TOKENIZER_DIR names.
+    The order depends on the key and on how Spark splits the input, not on
+    `shards`. Repeated documents are all written. A table without text gives no
+    rows and no files.
     """
+    spark = docs.sparkSession
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    return training_order(stored(pack(docs, ranks, length)), key, per_shard)
+    folder = (folder or new_run_dir(spark, "training-order")).rstrip("/")
+    written = stored(write_shards(pack(docs, ranks, length, key), folder, shards or int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    before = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    firsts = written.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).select("shard", F.coalesce(before, F.lit(0)).alias("first"))  # one row for each shard
+    placed = written.join(F.broadcast(firsts), "shard")
+    return placed.select((F.col("first") + F.col("row")).alias("slot"), "shard", "file", "offset", "n_tokens", "doc_ids")
+
+
+def read_from(index: DataFrame, slot: int = 0, length: int = 2048) -> Iterator[np.ndarray]:
+    """The token ids of each sequence from `slot` on, in training order, read straight from the shards."""
+    ranges = index.groupBy("shard", "file").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    for shard in ranges.filter(F.col("last") >= slot).orderBy("first").toLocalIterator():
+        files, path = FileSystem.from_uri(shard["file"])
+        with files.open_input_file(path) as file:
+            file.seek(max(0, slot - shard["first"]) * length * 2)
+            while sequence := file.read(length * 2):
+                yield np.frombuffer(sequence, "<u2")
 
 
 def write_training_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -255,17 +255,25 @@ def test_benchmark_items_without_a_name_are_matched(spark, docs):
 def test_sequences_hold_every_document_once(tmp_path, spark, docs, none):
     ranks = tmp_path / "ranks"  # a vocabulary of single bytes
     ranks.write_text("\n".join(f"{b64encode(bytes([k])).decode()} {k}" for k in range(256)))
-    made = sequences.materialize(docs, str(ranks), length=64, per_shard=8)
-    made.write.parquet(str(tmp_path / "out"))
-    rows = sequences.read_from(spark, str(tmp_path / "out"), 0).collect()
-    assert [r["slot"] for r in rows] == list(range(len(rows)))
-    assert all(r["shard"] == r["slot"] // 8 and r["offset"] == r["slot"] % 8 * 128 and len(r["tokens"]) == 128 for r in rows)
-    total = sum(len(r["text"].encode()) + 1 for r in docs.collect() if r["text"])
-    assert sum(r["n_tokens"] for r in rows) == total
-    assert [r["slot"] for r in sequences.read_from(spark, str(tmp_path / "out"), 11).collect()] == list(range(11, len(rows)))
+    made = sequences.materialize(docs, str(ranks), length=64, shards=7, folder=str(tmp_path / "shards"))
+    rows = made.orderBy("slot").collect()
+    assert [r["slot"] for r in rows] == list(range(len(rows))) and len({r["shard"] for r in rows}) == 7
+    assert sum(r["n_tokens"] for r in rows) == sum(len(r["text"].encode()) + 1 for r in docs.collect() if r["text"])
+    read = list(sequences.read_from(made, 0, 64))
+    assert len(read) == len(rows) and {len(x) for x in read} == {64}
+    for r, tokens in zip(rows, read, strict=True):
+        with open(r["file"], "rb") as file:
+            file.seek(r["offset"])
+            assert file.read(128) == tokens.tobytes()
+    for slot in (1, 11, len(rows) - 1, len(rows)):  # a reader that goes on
+        assert np.array_equal(list(sequences.read_from(made, slot, 64)), read[slot:])
+    again = sequences.materialize(docs, str(ranks), length=64, shards=2)
+    assert np.array_equal(list(sequences.read_from(again, 0, 64)), read)
+    other = sequences.materialize(docs, str(ranks), length=64, key="another order")
+    assert sorted(x.tobytes() for x in sequences.read_from(other, 0, 64)) == sorted(x.tobytes() for x in read)
+    assert not np.array_equal(list(sequences.read_from(other, 0, 64)), read)
     whole = set()
-    for r in rows:
-        tokens = np.frombuffer(r["tokens"], "<u2")
+    for tokens in read:
         whole |= {x[1:].astype(np.uint8).tobytes().decode() for x in np.split(tokens, np.flatnonzero(tokens == 256))[1:-1]}
     assert whole - {""} <= {r["text"] for r in docs.collect()}
     assert sequences.materialize(none, str(ranks)).count() == 0

@@ -2,11 +2,11 @@
 
 import random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from facetflow.llm.sequences import read_from
 
 CLASHING = {"score": "1.5", "items": "'a'", "n_words": "'many'", "longest": "-1", "lang_pred": "'none'", "document": "3", "size": "'s'", "component_id": "7", "taken": "0"}
 
@@ -47,9 +47,10 @@ def test_stages_decide_and_keep_all_columns(spark, folder):
 
 
 def test_run_gives_every_slot_once(spark, folder):
-    rows = corpus_pipeline.run(spark, folder).orderBy("slot").collect()
-    assert [r["slot"] for r in rows] == list(range(len(rows))) and rows
-    assert all(len(np.frombuffer(r["tokens"], "<u2")) == 2048 for r in rows)
+    index = corpus_pipeline.run(spark, folder)
+    assert sorted(r["slot"] for r in index.collect()) == list(range(index.count()))
+    read = list(read_from(index))
+    assert len(read) == index.count() > 0 and {len(x) for x in read} == {2048}
 
 
 def test_run_on_empty_tables(spark, folder, tmp_path):
