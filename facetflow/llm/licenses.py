@@ -115,15 +115,15 @@ class SuffixAutomaton:
 class Templates:
     """The automaton of all phrases and notices, with what finds candidates for it quickly."""
 
-    def __init__(self) -> None:
-        texts = Texts.of(pa.array([*PHRASES, *NOTICES.values()])).lower()
+    def __init__(self, phrases: dict[str, str], notices: dict[str, str]) -> None:
+        texts = Texts.of(pa.array([*phrases, *notices.values()], pa.string())).lower()
         starts, ends, bounds = texts.words(WORDLIKE)
         hashes = texts.hashes(starts, ends)
         self.vocabulary, ids = np.unique(hashes, return_inverse=True)
         self.words = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        self.labels = [*PHRASES.values(), *NOTICES]
+        self.labels, self.n_phrases = [*phrases.values(), *notices], len(phrases)
         self.automaton = SuffixAutomaton(self.words)
-        pairs = [(w[i] * len(self.vocabulary) + w[i + 1], i == 0 and k < len(PHRASES)) for k, w in enumerate(self.words) for i in range(len(w) - 1)]
+        pairs = [(w[i] * len(self.vocabulary) + w[i + 1], i == 0 and k < len(phrases)) for k, w in enumerate(self.words) for i in range(len(w) - 1)]
         self.pairs = np.array(sorted({p for p, _ in pairs}))
         self.opening = np.isin(self.pairs, [p for p, first in pairs if first])
 
@@ -151,25 +151,25 @@ class Templates:
 
 
 @lru_cache(maxsize=1)
-def templates() -> Templates:
-    return Templates()
+def templates(notices: tuple[tuple[str, str], ...]) -> Templates:
+    """The known names with these notices; built once in each Python worker."""
+    return Templates(PHRASES, dict(notices))
 
 
-def _scan(batch_texts: Texts) -> list[dict]:
+def _scan(batch_texts: Texts, known: Templates) -> list[dict]:
     """For each text: places of phrases as (start, template), and chains of runs for each template.
 
     The chains map the words of the template that one has passed to the most
     words that such a chain covers. A run goes on from the best chain, so a
     fragment quoted earlier doesn't stand in the way of the whole notice.
     """
-    known = templates()
     ids, bounds, runs = known.runs(batch_texts)
     found: list[dict] = [{"n_words": int(n), "places": [], "chains": {}} for n in np.diff(bounds)]
     for first, last in runs:
         doc = int(np.searchsorted(bounds, first, side="right")) - 1
         out, matches = found[doc], known.automaton.statistics(ids[first:last].tolist())
         for i, (state, length) in enumerate(matches):
-            for k in range(len(PHRASES)):
+            for k in range(known.n_phrases):
                 # The phrase ends here if the longest run is as long as it and the words agree.
                 n = len(known.words[k])
                 if length >= n and ids[first + i] == known.words[k][-1] and ids[first + i + 1 - n : first + i + 1].tolist() == known.words[k]:
@@ -182,7 +182,7 @@ def _scan(batch_texts: Texts) -> list[dict]:
     return found
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def scan_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None = None, notices: dict[str, str] | None = None) -> DataFrame:
     """`docs` with the licences that each whole text names or quotes.
 
     Adds `n_words`, `n_base` (places of licence names), `first_word` and
@@ -190,13 +190,23 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None =
     `base_labels` (from names), `labels` (from names and covered notices; both
     sorted and comma-joined, empty without any) and `score`: the largest covered
     share of a name or notice. A null text is an empty one.
+
+    `notices` are further wordings by label, such as whole licence texts; one
+    with the label of a known notice replaces it. A notice of fewer than
+    `LONG_RUN` words can't be found, so it is refused. Every worker holds the
+    automaton of all notices.
     """
+    wordings = NOTICES | (notices or {})
+    for name, wording in wordings.items():
+        if len(Texts.of(pa.array([wording], pa.string())).words(WORDLIKE)[0]) < LONG_RUN:
+            raise ValueError(f"the notice {name!r} has fewer than {LONG_RUN} words")
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(wordings.items()))
 
     def label(batch: pa.RecordBatch) -> list[pa.Array]:
-        known, rows = templates(), []
-        for x in _scan(Texts.of(batch.column(text)).lower()):
+        known, rows = templates(shared.value), []
+        for x in _scan(Texts.of(batch.column(text)).lower(), known):
             starts = [at for at, _ in x["places"]]
-            shares = {known.labels[k]: max(chains.values()) / len(known.words[k]) for k, chains in x["chains"].items() if k >= len(PHRASES)}
+            shares = {known.labels[k]: max(chains.values()) / len(known.words[k]) for k, chains in x["chains"].items() if k >= known.n_phrases}
             base = {known.labels[k] for _, k in x["places"]}
             named = base | {name for name, share in shares.items() if share >= COVERED}
             score = 1.0 if base else max(shares.values(), default=0.0)

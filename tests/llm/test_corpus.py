@@ -127,6 +127,19 @@ def test_mix_reaches_targets(spark, docs, none):
     assert mixing.mix(none.select("doc_id", "source", F.lit(1).alias("size")), [1]).count() == 0
 
 
+def test_licenses_with_further_notices(spark):
+    own = "The Example Foundation lets everyone read, print and share this text, as long as its authors are named"
+    rows = [(1, f"Intro. {own.upper()}. Outro"), (2, " ".join(own.split()[:12])), (3, " ".join(own.split()[:7])), (4, licenses.NOTICES["isc"]), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs, notices={"example": own}).collect()}
+    assert got == {1: "example", 2: "example", 3: "", 4: "isc", 5: ""}
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs, notices={"isc": own}).collect()}
+    assert got == {1: "isc", 2: "isc", 3: "", 4: "", 5: ""}
+    assert {r["labels"] for r in licenses.scan_licenses(docs.filter("doc_id < 4")).collect()} == {""}
+    with pytest.raises(ValueError, match="fewer than"):
+        licenses.scan_licenses(docs, notices={"short": "all rights reserved"})
+
+
 def test_licenses(spark, none):
     rows = [
         (1, "Under the MIT License; see the GNU General Public License, or the gnu general public license."),
