@@ -50,3 +50,16 @@ def test_export_audit_stream_equals_batch(spark, data_dir, tmp_path):
     batch = queries.audit_catalog(spark, folder)
     as_set = lambda d: {tuple(r) for r in d.select(*batch.columns).collect()}
     assert as_set(streamed) == as_set(batch)
+
+
+def test_rows_are_numbered_without_copies_of_their_text(spark, monkeypatch):
+    products = spark.createDataFrame(
+        [("b", None, None, "1", "x", "f", 1, 0, 3), (None, "c", None, "1", "x", "f", 1, 0, 4), ("b", "", "", "1", "x", "f", 1, 0, 2)],
+        "category string, color string, shape string, size string, sku string, source_file string, file_id long, sheet_index int, source_row int",
+    )
+    moved = []
+    number = catalog.global_row_number
+    monkeypatch.setattr(catalog, "global_row_number", lambda df, *a: moved.append(df.columns) or number(df, *a))
+    got = {r.source_row: r.catalog_row for r in catalog.number_catalog_rows(products).collect()}
+    assert got == {4: 2, 2: 3, 3: 4}
+    assert moved == [products.columns]
