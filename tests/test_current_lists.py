@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from builders import color_book, price_files, sheet_rows
 from facetflow.operators import audit, layouts, price_lists
-from facetflow.plans import jobs, queries
+from facetflow.operators.common import written_stage
+from facetflow.plans import jobs, pipeline, queries
 from facetflow.plans.pipeline import PriceListRun
 from facetflow.sources.tables import SCHEMAS
 
@@ -131,3 +132,17 @@ def test_export_thresholds(spark, data_dir, tmp_path):
     sums = {(r[0], r[1]): r[2] for r in audit.check_thresholds(sheet).groupBy("export_file", "problem").agg(F.sum("faulty")).collect()}
     profile = {r["export_file"]: r for r in audit.audit_catalog(sheet).collect()}
     assert sums and all(n == profile[file][problem] for (file, problem), n in sums.items())
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The columns of every stage with products that a run writes between extraction and result."""
+    found = []
+    monkeypatch.setattr(pipeline, "written_stage", lambda df: found.append(set(df.columns)) or written_stage(df))
+    yield lambda: [columns for columns in found if "price" in columns]
+
+
+@pytest.mark.parametrize("name", ["offer_periods", "price_list_history"])
+def test_products_read_once_are_not_written_again(spark, landing, written, name):
+    assert getattr(queries, name)(spark, landing).count()
+    assert written() == []
