@@ -146,3 +146,12 @@ def written(monkeypatch):
 def test_products_read_once_are_not_written_again(spark, landing, written, name):
     assert getattr(queries, name)(spark, landing).count()
     assert written() == []
+
+
+@pytest.mark.parametrize(
+    "name, spared", [("marketplace_stock_feed", {"name", "cut"})]
+)
+def test_only_what_the_result_needs_is_sorted(spark, landing, written, name, spared):
+    getattr(queries, name)(spark, landing).count()
+    [columns] = written()
+    assert "sku" in columns and not columns & spared
