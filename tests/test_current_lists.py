@@ -149,7 +149,7 @@ def test_products_read_once_are_not_written_again(spark, landing, written, name)
 
 
 @pytest.mark.parametrize(
-    "name, spared", [("marketplace_stock_feed", {"name", "cut"})]
+    "name, spared", [("marketplace_stock_feed", {"name", "cut"}), ("review_duplicate_skus", {"source_sheet"})]
 )
 def test_only_what_the_result_needs_is_sorted(spark, landing, written, name, spared):
     getattr(queries, name)(spark, landing).count()
