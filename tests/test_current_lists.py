@@ -149,9 +149,12 @@ def test_products_read_once_are_not_written_again(spark, landing, written, name)
 
 
 @pytest.mark.parametrize(
-    "name, spared", [("marketplace_stock_feed", {"name", "cut"}), ("review_duplicate_skus", {"source_sheet"})]
+    "name, spared", [("marketplace_stock_feed", {"name", "cut"}), ("catalog_import_delta", {"cut", "fixation"}), ("review_duplicate_skus", {"source_sheet"})]
 )
 def test_only_what_the_result_needs_is_sorted(spark, landing, written, name, spared):
+    if name == "catalog_import_delta":
+        path = f"{landing}/catalog_sheet.parquet"
+        spark.createDataFrame([], SCHEMAS["catalog_sheet"]).write.mode("ignore").parquet(path)
     getattr(queries, name)(spark, landing).count()
     [columns] = written()
     assert "sku" in columns and not columns & spared
