@@ -142,7 +142,7 @@ def written(monkeypatch):
     yield lambda: [columns for columns in found if "price" in columns]
 
 
-@pytest.mark.parametrize("name", ["offer_periods", "price_list_history"])
+@pytest.mark.parametrize("name", ["offer_periods", "price_list_history", "reconcile_stock"])
 def test_products_read_once_are_not_written_again(spark, landing, written, name):
     assert getattr(queries, name)(spark, landing).count()
     assert written() == []
